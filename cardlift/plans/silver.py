@@ -65,10 +65,12 @@ def run_cleaning(spark: SparkSession, data_dir: str, silver_dir: str) -> DataFra
     write_layer({SILVER_NAMES[name]: silver[SILVER_NAMES[name]] for name in raw}, silver_dir)
     parts = []
     for name, df in raw.items():
-        bronze = df.agg(F.count(F.lit(1)).alias("bronze_rows"))
-        written = read_layer(spark, silver_dir, SILVER_NAMES[name]).agg(F.count(F.lit(1)).alias("silver_rows"))
-        parts.append(bronze.crossJoin(written).select(F.lit(name).alias("table_name"), "bronze_rows", "silver_rows"))
-    report = reduce(DataFrame.unionByName, parts)
+        written = read_layer(spark, silver_dir, SILVER_NAMES[name])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("b"), F.lit(0).alias("s")))
+        parts.append(written.select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("s")))
+    report = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.sum("b").cast("long").alias("bronze_rows"), F.sum("s").cast("long").alias("silver_rows")
+    )
     return report.withColumn("rows_removed", F.col("bronze_rows") - F.col("silver_rows"))
 
 
