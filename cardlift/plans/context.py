@@ -21,9 +21,11 @@ SCORING_DATE = "2026-05-01 00:00:00"
 class Run:
     """Raw and silver tables plus the holder summary, built once per job call, all lazy."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, fresh: bool = False):
+        """``fresh`` cleans the raw text within the query instead of reading the silver snapshot."""
         self.spark = use_utc(spark)
         self.data_dir = data_dir
+        self.fresh = fresh
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -31,7 +33,11 @@ class Run:
 
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
-        return cleaning.clean_tables(self.raw)
+        if self.fresh:
+            return cleaning.clean_tables(self.raw)
+        from cardlift.plans.silver import silver_snapshot
+
+        return silver_snapshot(self.spark, self.data_dir)
 
     @property
     def customers(self) -> DataFrame:

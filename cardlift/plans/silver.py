@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cardlift.operators import cleaning
 from cardlift.session import output_dir, use_utc
-from cardlift.sources.layers import read_layer, write_layer
-from cardlift.sources.raw import read_raw_tables
+from cardlift.sources.layers import fingerprint, publish_layer_once, read_layer, write_layer
+from cardlift.sources.raw import RAW_TABLES, raw_path, read_raw_tables
 
 # Silver table name for each raw table.
 SILVER_NAMES = {
@@ -23,34 +25,57 @@ SILVER_NAMES = {
 
 
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Lazily cleaned silver tables for a folder of raw tables."""
+    """Lazily cleaned silver tables for a folder of raw tables, computed from the raw text."""
     use_utc(spark)
     return cleaning.clean_tables(read_raw_tables(spark, data_dir))
 
 
+def _rules_digest() -> str:
+    """Digest of the cleaning rules' source, so a change of rules never reads an old snapshot."""
+    from cardlift.functions import parsing, text
+
+    src = "".join(inspect.getsource(m) for m in (parsing, text, cleaning))
+    return hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
+
+
+def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Silver tables as written Parquet, cleaned once per version of the raw inputs.
+
+    Analytics read typed columns, so their filters reach the Parquet scan and
+    the raw text is parsed once rather than once per query. The snapshot is
+    keyed by a fingerprint of the raw files and published atomically below the
+    shared folder; a changed input gets a new snapshot.
+    """
+    use_utc(spark)
+    version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
+    target = output_dir(spark, data_dir, "silver-snapshots", version)
+    publish_layer_once(spark, silver_tables(spark, data_dir), target)
+    return {name: read_layer(spark, target, name) for name in SILVER_NAMES.values()}
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customer master."""
-    return silver_tables(spark, data_dir)["customers"]
+    return silver_snapshot(spark, data_dir)["customers"]
 
 
 def clean_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver cards with the orphan-holder flag."""
-    return silver_tables(spark, data_dir)["cards"]
+    return silver_snapshot(spark, data_dir)["cards"]
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver transactions with orphan-customer and uncatalogued-merchant flags."""
-    return silver_tables(spark, data_dir)["transactions"]
+    return silver_snapshot(spark, data_dir)["transactions"]
 
 
 def clean_marketing_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver marketing contacts with the orphan-customer flag."""
-    return silver_tables(spark, data_dir)["marketing_interactions"]
+    return silver_snapshot(spark, data_dir)["marketing_interactions"]
 
 
 def clean_merchant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver merchant catalog."""
-    return silver_tables(spark, data_dir)["merchant_catalog"]
+    return silver_snapshot(spark, data_dir)["merchant_catalog"]
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, silver_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,3 +40,52 @@ def write_layer(tables: dict[str, DataFrame], base: str, partition_by: dict[str,
 def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table that write_layer wrote."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under the given paths (names, sizes, modification times).
+
+    It changes whenever an input file is added, removed or rewritten, so a
+    derived table keyed by it is never read stale.
+    """
+    parts = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def publish_layer_once(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> str:
+    """Write tables to a fresh folder, then rename it to ``target`` in one step.
+
+    Readers only ever see a complete layer. If another run published the same
+    target first, this run's copy (a folder it made itself) is removed and the
+    existing one is used.
+    """
+    marker = f"{target}/_COMPLETE"
+    if exists(spark, marker):
+        return target
+    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    write_layer(tables, staging)
+    fs, p = _fs(spark, staging)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/_COMPLETE")).close()
+    _, t = _fs(spark, target)
+    if not fs.rename(p, t):
+        fs.delete(p, True)
+        if not exists(spark, marker):
+            raise RuntimeError(f"could not publish layer to {target}")
+    return target

@@ -50,13 +50,27 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing text dates and amounts is CPU work per row. A table stored as one
+    large row group is read by a single task; spreading it round-robin lets
+    every core parse. Large inputs already yield many partitions and are left
+    untouched, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_raw_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one raw table with its fixed schema (columns in schema order)."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(raw_path(data_dir, name))
-    return df.select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(raw_path(data_dir, name)).select(*schema.fieldNames())
+    return spread_scan(df) if spread and name != "merchant_catalog" else df
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_raw_tables(spark: SparkSession, data_dir: str, spread: bool = True) -> dict[str, DataFrame]:
     """All five raw tables, keyed by table name. Nothing is read until an action runs."""
-    return {name: read_raw_table(spark, data_dir, name) for name in RAW_TABLES}
+    return {name: read_raw_table(spark, data_dir, name, spread) for name in RAW_TABLES}
