@@ -90,7 +90,7 @@ def transaction_features(
     agg = events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(amount).cast("double").alias("total_amount"),
-        F.avg(amount).cast("double").alias("avg_amount"),
+        (F.sum(amount).cast("double") / F.count(amount)).alias("avg_amount"),
         F.count_distinct("fecha").alias("active_days"),
         F.max("fecha").alias("_last"),
     )
