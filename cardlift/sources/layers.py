@@ -69,6 +69,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def publish_layer_once(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> str:
     """Write tables to a fresh folder, then rename it to ``target`` in one step.
 
