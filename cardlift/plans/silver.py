@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import inspect
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from cardlift.operators import cleaning
 from cardlift.session import output_dir, use_utc
@@ -24,12 +36,37 @@ SILVER_NAMES = {
 }
 
 
+def _silver_schemas() -> dict[str, StructType]:
+    """Schemas of the silver tables, derived from the cleaning plans over the raw schemas."""
+    S, L, I, B, T, D = StringType(), LongType(), IntegerType(), BooleanType(), TimestampType(), DateType()
+    dec = DecimalType(18, 2)
+
+    def schema(*cols):
+        return StructType([StructField(n, t, True) for n, t in cols])
+
+    return {
+        "customers": schema(("cliente_id", S), ("cedula", S), ("nombre", S), ("fecha_nacimiento", D), ("ciudad", S),
+                            ("canal_adquisicion", S), ("estado_cuenta", S), ("fecha_registro", T)),
+        "cards": schema(("tarjeta_id", L), ("cliente_id", S), ("tipo", S), ("estado_codigo", I), ("fecha_emision", T),
+                        ("fecha_activacion", T), ("is_orphan_customer", B)),
+        "transactions": schema(("transaccion_id", L), ("cliente_id", S), ("fecha", T), ("monto", dec), ("tipo_transaccion", S),
+                               ("es_devolucion", B), ("comercio_codigo", S), ("is_orphan_customer", B), ("is_uncatalogued_merchant", B)),
+        "marketing_interactions": schema(("interaccion_id", L), ("cliente_id", S), ("campana", S), ("canal", S), ("respondio", B),
+                                         ("fecha_contacto", T), ("is_orphan_customer", B)),
+        "merchant_catalog": schema(("comercio_codigo", S), ("nombre_comercio", S), ("categoria", S)),
+    }
+
+
+SILVER_SCHEMAS = _silver_schemas()
+
+
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Lazily cleaned silver tables for a folder of raw tables, computed from the raw text."""
     use_utc(spark)
     return cleaning.clean_tables(read_raw_tables(spark, data_dir))
 
 
+@functools.lru_cache(maxsize=1)
 def _rules_digest() -> str:
     """Digest of the cleaning rules' source, so a change of rules never reads an old snapshot."""
     from cardlift.functions import parsing, text
@@ -49,8 +86,8 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
     target = output_dir(spark, data_dir, "silver-snapshots", version)
-    publish_layer_once(spark, silver_tables(spark, data_dir), target)
-    return {name: read_layer(spark, target, name) for name in SILVER_NAMES.values()}
+    publish_layer_once(spark, lambda: silver_tables(spark, data_dir), target)
+    return {name: read_layer(spark, target, name, SILVER_SCHEMAS[name]) for name in SILVER_NAMES.values()}
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

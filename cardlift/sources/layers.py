@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,25 +22,34 @@ def read_parquet_folder(spark: SparkSession, folder: str, schema=None) -> DataFr
     return reader.parquet(folder)
 
 
-def write_layer(tables: dict[str, DataFrame], base: str, partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+def write_layer(
+    tables: dict[str, DataFrame], base: str, partition_by: dict[str, list[str]] | None = None, concurrent: bool = True
+) -> dict[str, str]:
     """Overwrite one Parquet table per entry below ``base``; returns the paths written.
 
-    Overwrite makes a rerun after a stop give the same output.
+    The tables are independent jobs, so they are submitted from parallel
+    threads and the scheduler overlaps their stages. Overwrite makes a rerun
+    after a stop give the same output.
     """
-    paths = {}
-    for name, df in tables.items():
+    def write(item):
+        name, df = item
         path = f"{base.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite")
         if partition_by and partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        paths[name] = path
-    return paths
+        return name, path
 
+    if not concurrent or len(tables) < 2:
+        return dict(write(item) for item in tables.items())
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        return dict(pool.map(write, tables.items()))
 
-def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table that write_layer wrote."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}")
+
+def read_layer(spark: SparkSession, base: str, name: str, schema=None) -> DataFrame:
+    """Read one table that write_layer wrote; a known schema skips footer inference."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{base.rstrip('/')}/{name}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,18 +84,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def publish_layer_once(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> str:
+def publish_layer_once(spark: SparkSession, tables, target: str) -> str:
     """Write tables to a fresh folder, then rename it to ``target`` in one step.
 
-    Readers only ever see a complete layer. If another run published the same
-    target first, this run's copy (a folder it made itself) is removed and the
-    existing one is used.
+    ``tables`` is a dict of DataFrames or a function returning one, called
+    only when the layer is missing. Readers only ever see a complete layer. If
+    another run published the same target first, this run's copy (a folder it
+    made itself) is removed and the existing one is used.
     """
     marker = f"{target}/_COMPLETE"
     if exists(spark, marker):
         return target
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    write_layer(tables, staging)
+    write_layer(tables() if callable(tables) else tables, staging)
     fs, p = _fs(spark, staging)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/_COMPLETE")).close()
     _, t = _fs(spark, target)

@@ -66,3 +66,10 @@ def test_flags_never_change_row_counts(spark):
     cards = tables["cards"]
     assert cards.count() == cards.drop("is_orphan_customer").distinct().count()
     assert cards.where(F.col("is_orphan_customer").isNull()).count() == 0
+
+
+def test_declared_silver_schemas_match_the_cleaning_plans(spark):
+    tables = silver.silver_tables(spark, data_dir("odd"))
+    for name, schema in silver.SILVER_SCHEMAS.items():
+        got = [(f.name, f.dataType.simpleString()) for f in tables[name].schema.fields]
+        assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
