@@ -259,7 +259,10 @@ def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_transaction_coverage(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """Transactions and distinct customers per month of one year."""
-    tx = Run(spark, data_dir).transactions.where(F.year("fecha") == F.lit(year))
+    # A range on the timestamp (rather than year(fecha)) reaches the Parquet scan as a pushed filter.
+    start, end = f"{year:04d}-01-01 00:00:00", f"{year + 1:04d}-01-01 00:00:00"
+    fecha = F.col("fecha")
+    tx = Run(spark, data_dir).transactions.where((fecha >= F.lit(start).cast("timestamp")) & (fecha < F.lit(end).cast("timestamp")))
     return tx.groupBy(month_start(F.col("fecha")).alias("month")).agg(
         F.count(F.lit(1)).alias("transactions"), F.count_distinct("cliente_id").alias("customers")
     )
