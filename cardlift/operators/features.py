@@ -70,15 +70,24 @@ def eligible(rows: DataFrame) -> DataFrame:
 
 
 def transaction_features(
-    base: DataFrame, transactions: DataFrame, keys: list[str], window: int = 60, fixed_reference=None
+    base: DataFrame,
+    transactions: DataFrame,
+    keys: list[str],
+    window: int = 60,
+    fixed_reference=None,
+    active_days: str = "timestamps",
 ) -> DataFrame:
     """Activity over days -window..-1 before each row's reference date.
 
     tx_count, total_amount and avg_amount of absolute amounts (nulls skipped),
-    active_days as distinct timestamps, recency_days of the latest event. A row
-    without events gets zeros and recency window+1. ``fixed_reference`` (the
-    same date for every row) prunes transactions by literal bounds first.
+    active_days, recency_days of the latest event. A row without events gets
+    zeros and recency window+1. ``active_days`` counts distinct event
+    timestamps by default, or distinct UTC calendar days with
+    ``"calendar_days"``. ``fixed_reference`` (the same date for every row)
+    prunes transactions by literal bounds first.
     """
+    if active_days not in ("timestamps", "calendar_days"):
+        raise ValueError("active_days is 'timestamps' or 'calendar_days'")
     tx = transactions.select("cliente_id", "fecha", "monto")
     bounds = None
     if fixed_reference is not None:
@@ -91,7 +100,7 @@ def transaction_features(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(amount).cast("double").alias("total_amount"),
         (F.sum(amount).cast("double") / F.count(amount)).alias("avg_amount"),
-        F.count_distinct("fecha").alias("active_days"),
+        F.count_distinct(F.col("fecha") if active_days == "timestamps" else F.to_date("fecha")).alias("active_days"),
         F.max("fecha").alias("_last"),
     )
     out = base.join(agg, keys, "left")

@@ -189,13 +189,20 @@ def cohort_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     pre = cohorts.pre_period_metrics(run.cohort(), run.transactions)
     r = lambda c: F.bround(c, 2)
-    return pre.groupBy("cohort_group").agg(
+    # Counts have few distinct values (in-memory median); amounts take the distributed exact median.
+    counts = pre.groupBy("cohort_group").agg(
         F.count_distinct("cliente_id").alias("customers"),
-        r(F.avg("pre_tx_count")).alias("mean_tx"),
-        r(F.median("pre_tx_count")).alias("median_tx"),
-        r(F.avg("pre_total_amount")).alias("mean_amount"),
-        r(F.median("pre_total_amount")).alias("median_amount"),
-        r(F.avg("pre_active_days")).alias("mean_active_days"),
+        F.avg("pre_tx_count").alias("mean_tx"),
+        F.median("pre_tx_count").alias("median_tx"),
+        F.avg("pre_total_amount").alias("mean_amount"),
+        F.avg("pre_active_days").alias("mean_active_days"),
+    )
+    amount = stats.exact_quantiles(pre, "pre_total_amount", [0.5], ["cohort_group"], names=["median_amount"])
+    out = counts.join(amount, "cohort_group", "left")
+    return out.select(
+        "cohort_group", "customers", r(F.col("mean_tx")).alias("mean_tx"), r(F.col("median_tx")).alias("median_tx"),
+        r(F.col("mean_amount")).alias("mean_amount"), r(F.col("median_amount")).alias("median_amount"),
+        r(F.col("mean_active_days")).alias("mean_active_days"),
     )
 
 
@@ -246,14 +253,22 @@ def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and period: members, means and medians, rounded half to even."""
     panel = _panel(Run(spark, data_dir))
     r = lambda c: F.bround(c, 2)
-    return panel.groupBy("cohort_group", "period").agg(
+    keys = ["cohort_group", "period"]
+    # Counts have few distinct values (in-memory median); amounts take the distributed exact median.
+    counts = panel.groupBy(*keys).agg(
         F.count_distinct("cliente_id").alias("customers"),
-        r(F.avg("tx_count")).alias("mean_tx"),
-        r(F.median("tx_count")).alias("median_tx"),
-        r(F.avg("total_amount")).alias("mean_amount"),
-        r(F.median("total_amount")).alias("median_amount"),
-        r(F.avg("active_days")).alias("mean_active_days"),
-        r(F.median("active_days")).alias("median_active_days"),
+        F.avg("tx_count").alias("mean_tx"),
+        F.median("tx_count").alias("median_tx"),
+        F.avg("total_amount").alias("mean_amount"),
+        F.avg("active_days").alias("mean_active_days"),
+        F.median("active_days").alias("median_active_days"),
+    )
+    amount = stats.exact_quantiles(panel, "total_amount", [0.5], keys, names=["median_amount"])
+    out = counts.join(amount, keys, "left")
+    return out.select(
+        *keys, "customers", r(F.col("mean_tx")).alias("mean_tx"), r(F.col("median_tx")).alias("median_tx"),
+        r(F.col("mean_amount")).alias("mean_amount"), r(F.col("median_amount")).alias("median_amount"),
+        r(F.col("mean_active_days")).alias("mean_active_days"), r(F.col("median_active_days")).alias("median_active_days"),
     )
 
 

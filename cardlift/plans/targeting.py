@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlift.operators import features as feat
-from cardlift.operators import metrics, model, split
+from cardlift.operators import metrics, model, split, stats
 from cardlift.operators.ranking import global_row_number, quantile_bin, top_k_by_rank
 from cardlift.plans.context import SCORING_DATE, Run
 from cardlift.session import output_dir
@@ -112,16 +112,13 @@ def feature_distribution_comparison(spark: SparkSession, data_dir: str) -> DataF
     entries = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in feat.NUMERIC_FEATURES]
     long = both.select("population", F.explode(F.array(*entries)).alias("_f")).select("population", "_f.*")
     v = F.col("value")
-    return long.groupBy("population", "feature").agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("p25"),
-        F.percentile(v, F.lit(0.5)).alias("p50"),
-        F.percentile(v, F.lit(0.75)).alias("p75"),
-        F.max(v).alias("max"),
+    keys = ["population", "feature"]
+    moments = long.groupBy(*keys).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
     )
+    # One distributed sort serves all features and both populations; no task holds a whole feature.
+    pct = stats.exact_quantiles(long, "value", [0.25, 0.5, 0.75], keys, names=["p25", "p50", "p75"])
+    return moments.join(pct, keys, "left").select(*keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def feature_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

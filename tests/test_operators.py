@@ -193,3 +193,12 @@ def test_range_join_spreads_a_hot_key_over_buckets(spark):
 @pytest.mark.parametrize("raw,want", [(None, 100), ("x", 100), (0, 1), (5000, 1000), ("25", 25), (-3, 1), (True, 100)])
 def test_lookup_limit_rule(raw, want):
     assert clamp_limit(raw) == want
+
+
+def test_active_days_counts_timestamps_or_calendar_days(spark):
+    anchor = ts("2026-05-01 00:00:00")
+    base = spark.createDataFrame([("c1", anchor)], "cliente_id string, reference_date timestamp")
+    rows = [("c1", ts("2026-04-10 08:00:00"), 1.0), ("c1", ts("2026-04-10 17:30:00"), 2.0), ("c1", ts("2026-04-11 09:00:00"), 3.0)]
+    tx = spark.createDataFrame(rows, "cliente_id string, fecha timestamp, monto double").withColumn("monto", F.col("monto").cast("decimal(18,2)"))
+    assert transaction_features(base, tx, ["cliente_id"]).first().active_days == 3
+    assert transaction_features(base, tx, ["cliente_id"], active_days="calendar_days").first().active_days == 2
