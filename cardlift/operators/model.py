@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardlift.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from cardlift.operators.logistic import PenalizedLogisticRegression
+from cardlift.operators.stats import exact_quantiles
 from cardlift.session import ensure_checkpoint_dir
 
 # Most levels a categorical input may have; the indicators are model columns.
@@ -47,9 +48,18 @@ class NumericStats:
 
 
 def fit_numeric_stats(train: DataFrame, features=NUMERIC_FEATURES) -> list[NumericStats]:
-    """Median fill, then mean and population std of the filled values: two aggregate passes."""
-    medians = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in features]).first()
-    filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in features]
+    """Median fill, then mean and population std of the filled values.
+
+    The medians of all inputs come from one distributed sort of the
+    (feature, value) pairs, so no task holds a whole column of values.
+    """
+    entries = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
+    long = train.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    found = {r.feature: r.median for r in exact_quantiles(long, "value", [0.5], ["feature"], names=["median"]).collect()}
+    medians = {f: found.get(f) for f in features}
+    filled = [
+        F.coalesce(F.col(f).cast("double"), F.lit(medians[f]).cast("double")) for f in features
+    ]
     moments = train.agg(
         *[F.avg(c).alias(f"{f}_mean") for c, f in zip(filled, features)],
         *[F.stddev_pop(c).alias(f"{f}_std") for c, f in zip(filled, features)],
