@@ -11,11 +11,18 @@ from cardlift.functions.time import month_start, whole_days_between
 from cardlift.operators import cohorts, stats
 from cardlift.operators.range_join import latest_prior_gap
 from cardlift.plans.context import CONTROL_DATE, PILOT_CAMPAIGN, Run
+from cardlift.session import ensure_checkpoint_dir
 
 DAY_PERCENTILES = [0.25, 0.5, 0.75, 0.9, 0.95]
 METRICS = ["tx_count", "total_amount", "active_days"]
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a per-member table that two aggregations read, so its plan runs once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _count_if(cond) -> F.Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
@@ -192,7 +199,7 @@ def cohort_pre_metrics(spark: SparkSession, data_dir: str, window: int = 60) ->
 def cohort_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: members, mean and median of pre-period activity, rounded half to even."""
     run = Run(spark, data_dir)
-    pre = cohorts.pre_period_metrics(run.cohort(), run.transactions)
+    pre = _materialized(cohorts.pre_period_metrics(run.cohort(), run.transactions))
     r = lambda c: F.bround(c, 2)
     # Counts have few distinct values (in-memory median); amounts take the distributed exact median.
     counts = pre.groupBy("cohort_group").agg(
@@ -256,7 +263,7 @@ def cohort_period_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and period: members, means and medians, rounded half to even."""
-    panel = _panel(Run(spark, data_dir))
+    panel = _materialized(_panel(Run(spark, data_dir)))
     r = lambda c: F.bround(c, 2)
     keys = ["cohort_group", "period"]
     # Counts have few distinct values (in-memory median); amounts take the distributed exact median.
