@@ -50,13 +50,16 @@ def master_ids(customers: DataFrame) -> DataFrame:
     return customers.select("cliente_id").where(F.col("cliente_id").isNotNull()).distinct()
 
 
-def build_cohort(holders: DataFrame, master: DataFrame, control_date) -> DataFrame:
+def build_cohort(holders: DataFrame, master: DataFrame, control_date, drop_null_anchors: bool = False) -> DataFrame:
     """Treated (both card kinds, at first physical issue) and control (virtual only, at a fixed date).
 
     Both must be in the master. A treated member whose physical issue dates
-    are all null stays, with a null index date.
+    are all null stays, with a null index date and no activity, unless
+    ``drop_null_anchors`` removes such members.
     """
     members = holders.join(master, "cliente_id", "left_semi").where(F.col("card_group").isin(BOTH, VIRTUAL_ONLY))
+    if drop_null_anchors:
+        members = members.where((F.col("card_group") != BOTH) | F.col("first_physical_issue").isNotNull())
     return members.select(
         "cliente_id",
         F.when(F.col("card_group") == BOTH, F.col("first_physical_issue"))

@@ -16,6 +16,8 @@ PILOT_CAMPAIGN = "piloto tarjeta fisica q2"
 # Fixed time zero for the control group and default scoring date of the targeting job.
 CONTROL_DATE = "2026-05-01 00:00:00"
 SCORING_DATE = "2026-05-01 00:00:00"
+# Asks for the control time zero to be the median physical issue time of the treated.
+MEDIAN_TREATED_ISSUE = "median_treated_issue"
 
 
 class Run:
@@ -73,5 +75,10 @@ class Run:
     def pilot_contacts(self, campaign: str = PILOT_CAMPAIGN) -> DataFrame:
         return self.contacts.where(F.col("campana") == F.lit(campaign))
 
-    def cohort(self, control_date: str = CONTROL_DATE) -> DataFrame:
-        return cohorts.build_cohort(self.holders, self.master, control_date)
+    def cohort(self, control_date: str = CONTROL_DATE, drop_null_anchors: bool = False) -> DataFrame:
+        """Treated and control members; ``control_date`` may be MEDIAN_TREATED_ISSUE to derive it."""
+        if control_date == MEDIAN_TREATED_ISSUE:
+            from cardlift.plans.evaluation import median_issue_of
+
+            control_date = median_issue_of(self)
+        return cohorts.build_cohort(self.holders, self.master, control_date, drop_null_anchors)

@@ -170,7 +170,15 @@ def follow_up_coverage(spark: SparkSession, data_dir: str, horizon: int = 60) ->
 
 def median_treated_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median physical issue time of customers holding both card kinds."""
-    run = Run(spark, data_dir)
+    return _median_issue(Run(spark, data_dir))
+
+
+def median_issue_of(run: Run):
+    """The treated median issue time as a value (one row, one number), for a derived control date."""
+    return _median_issue(run).first()["median_issue"]
+
+
+def _median_issue(run: Run) -> DataFrame:
     treated = run.holders.where(F.col("card_group") == cohorts.BOTH).select("cliente_id")
     issues = run.physical_cards().where(F.col("fecha_emision").isNotNull()).join(treated, "cliente_id", "left_semi")
     micros = issues.select(F.unix_micros(F.col("fecha_emision")).alias("us"), F.lit(1).alias("_k"))
@@ -185,9 +193,16 @@ def median_treated_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pilot_cohort(spark: SparkSession, data_dir: str, control_date: str = CONTROL_DATE) -> DataFrame:
-    """Treated and control members with each one's time zero."""
-    return Run(spark, data_dir).cohort(control_date)
+def pilot_cohort(
+    spark: SparkSession, data_dir: str, control_date: str = CONTROL_DATE, drop_null_anchors: bool = False
+) -> DataFrame:
+    """Treated and control members with each one's time zero.
+
+    ``control_date`` is a time, or ``MEDIAN_TREATED_ISSUE`` to use the treated
+    median issue time; ``drop_null_anchors`` removes treated members without
+    any physical issue time.
+    """
+    return Run(spark, data_dir).cohort(control_date, drop_null_anchors)
 
 
 def cohort_pre_metrics(spark: SparkSession, data_dir: str, window: int = 60) -> DataFrame:

@@ -28,3 +28,20 @@ def test_matches_sql_on_odd_rows(spark, duck_odd, name):
 def test_matches_sql_at_small_scale(spark, duck_small, name):
     df = getattr(evaluation, name)(spark, data_dir("sf0.01"))
     assert_matches_sql(df, duck_small, getattr(evaluation_sql, name.upper() + "_SQL"))
+
+
+def test_cohort_options_derive_control_date_and_drop_null_anchors(spark):
+    from pyspark.sql import functions as F
+
+    from cardlift.plans.context import MEDIAN_TREATED_ISSUE
+
+    folder = data_dir("odd")
+    median = evaluation.median_treated_issue_date(spark, folder).first().median_issue
+    derived = evaluation.pilot_cohort(spark, folder, control_date=MEDIAN_TREATED_ISSUE)
+    control_dates = {r.index_date for r in derived.where(F.col("cohort_group") == "control").select("index_date").distinct().collect()}
+    assert control_dates == {median}
+    kept = evaluation.pilot_cohort(spark, folder)
+    dropped = evaluation.pilot_cohort(spark, folder, drop_null_anchors=True)
+    nulls = kept.where(F.col("index_date").isNull()).count()
+    assert dropped.count() == kept.count() - nulls
+    assert dropped.where(F.col("index_date").isNull()).count() == 0

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardlift.operators import model
-from cardlift.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from cardlift.operators.features import NUMERIC_FEATURES
 
 
 def _training_rows(n=600, seed=1):
