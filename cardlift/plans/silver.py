@@ -26,6 +26,9 @@ from cardlift.session import output_dir, use_utc
 from cardlift.sources.layers import fingerprint, publish_layer_once, read_layer, write_layer
 from cardlift.sources.raw import RAW_TABLES, raw_path, read_raw_tables
 
+# Event tables are written sorted by their time within each file, for row-group skipping on time filters.
+TIME_SORT = {"transactions": ["fecha"], "marketing_interactions": ["fecha_contacto"], "cards": ["fecha_emision"]}
+
 # Silver table name for each raw table.
 SILVER_NAMES = {
     "bank_customers": "customers",
@@ -86,7 +89,7 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
     target = output_dir(spark, data_dir, "silver-snapshots", version)
-    publish_layer_once(spark, lambda: silver_tables(spark, data_dir), target)
+    publish_layer_once(spark, lambda: silver_tables(spark, data_dir), target, sort_within=TIME_SORT)
     return {name: read_layer(spark, target, name, SILVER_SCHEMAS[name]) for name in SILVER_NAMES.values()}
 
 
@@ -124,7 +127,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, silver_dir: str) -> DataFra
     use_utc(spark)
     raw = read_raw_tables(spark, data_dir)
     silver = cleaning.clean_tables(raw)
-    write_layer({SILVER_NAMES[name]: silver[SILVER_NAMES[name]] for name in raw}, silver_dir)
+    write_layer({SILVER_NAMES[name]: silver[SILVER_NAMES[name]] for name in raw}, silver_dir, sort_within=TIME_SORT)
     parts = []
     for name, df in raw.items():
         written = read_layer(spark, silver_dir, SILVER_NAMES[name])

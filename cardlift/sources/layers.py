@@ -23,17 +23,25 @@ def read_parquet_folder(spark: SparkSession, folder: str, schema=None) -> DataFr
 
 
 def write_layer(
-    tables: dict[str, DataFrame], base: str, partition_by: dict[str, list[str]] | None = None, concurrent: bool = True
+    tables: dict[str, DataFrame],
+    base: str,
+    partition_by: dict[str, list[str]] | None = None,
+    concurrent: bool = True,
+    sort_within: dict[str, list[str]] | None = None,
 ) -> dict[str, str]:
     """Overwrite one Parquet table per entry below ``base``; returns the paths written.
 
-    The tables are independent jobs, so they are submitted from parallel
-    threads and the scheduler overlaps their stages. Overwrite makes a rerun
-    after a stop give the same output.
+    ``sort_within`` sorts each output file by the given columns (a local sort,
+    no shuffle), which keeps Parquet min/max statistics tight so filters on
+    those columns skip row groups. The tables are independent jobs, so they are
+    submitted from parallel threads and the scheduler overlaps their stages.
+    Overwrite makes a rerun after a stop give the same output.
     """
     def write(item):
         name, df = item
         path = f"{base.rstrip('/')}/{name}"
+        if sort_within and sort_within.get(name):
+            df = df.sortWithinPartitions(*sort_within[name])
         writer = df.write.mode("overwrite")
         if partition_by and partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
@@ -84,7 +92,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def publish_layer_once(spark: SparkSession, tables, target: str) -> str:
+def publish_layer_once(spark: SparkSession, tables, target: str, sort_within: dict[str, list[str]] | None = None) -> str:
     """Write tables to a fresh folder, then rename it to ``target`` in one step.
 
     ``tables`` is a dict of DataFrames or a function returning one, called
@@ -96,7 +104,7 @@ def publish_layer_once(spark: SparkSession, tables, target: str) -> str:
     if exists(spark, marker):
         return target
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    write_layer(tables() if callable(tables) else tables, staging)
+    write_layer(tables() if callable(tables) else tables, staging, sort_within=sort_within)
     fs, p = _fs(spark, staging)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/_COMPLETE")).close()
     _, t = _fs(spark, target)
