@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -48,17 +48,11 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame) -> Column:
-    """Aggregate over the rows-per-distinct-row table: copies beyond the first."""
-    return F.sum(F.col("_n") - F.lit(1))
-
-
 def count_duplicates(df: DataFrame, table: str) -> DataFrame:
-    """Rows minus distinct rows (nulls equal to nulls)."""
+    """Rows minus distinct rows (nulls equal to nulls): copies beyond the first of each row."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(F.coalesce(duplicate_rows(per_row), F.lit(0)).cast("long").alias("duplicate_rows")).select(
-        F.lit(table).alias("table_name"), "duplicate_rows"
-    )
+    copies = F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).cast("long")
+    return per_row.agg(copies.alias("duplicate_rows")).select(F.lit(table).alias("table_name"), "duplicate_rows")
 
 
 def key_audit(df: DataFrame, table: str, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlift.operators import cleaning, cohorts
-from cardlift.session import use_utc
+from cardlift.session import ensure_checkpoint_dir, use_utc
 from cardlift.sources.raw import read_raw_tables
 
 # Name of the physical-card pilot campaign after category normalisation.
@@ -23,11 +23,30 @@ MEDIAN_TREATED_ISSUE = "median_treated_issue"
 class Run:
     """Raw and silver tables plus the holder summary, built once per job call, all lazy."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fresh: bool = False):
-        """``fresh`` cleans the raw text within the query instead of reading the silver snapshot."""
+    def __init__(self, spark: SparkSession, data_dir: str, fresh: bool = False, shared: bool = False):
+        """``fresh`` cleans the raw text within the query instead of reading the silver snapshot.
+
+        ``shared`` marks a run whose intermediate tables feed several outputs of
+        one job; such tables are then checkpointed once (see ``reuse``).
+        """
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.fresh = fresh
+        self.shared = shared
+        self._reused: dict[str, object] = {}
+
+    def reuse(self, name: str, build):
+        """``build()`` once per run; in a shared run its DataFrames are checkpointed for every reader."""
+        if name not in self._reused:
+            value = build()
+            if self.shared:
+                ensure_checkpoint_dir(self.spark)
+                if isinstance(value, DataFrame):
+                    value = value.checkpoint(eager=True)
+                else:
+                    value = [tuple(v.checkpoint(eager=True) if isinstance(v, DataFrame) else v for v in item) for item in value]
+            self._reused[name] = value
+        return self._reused[name]
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:

@@ -51,42 +51,52 @@ SILVER_TIME_COLUMNS = [
 AMOUNT_PERCENTILES = [0.5, 0.75, 0.9, 0.95, 0.99, 0.995]
 
 
-def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_overview(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Row and column count of each raw table."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     return prof.union_all(
         [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows", F.lit(len(df.columns)).cast("long").alias("columns")) for t, df in raw.items()]
     )
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Per raw column: type, nulls, pseudo-null tokens, null %, distinct values."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     return prof.union_all([prof.column_profile(df, t) for t, df in raw.items()])
 
 
-def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_row_counts(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Exact repeated rows per raw table."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     return prof.union_all([prof.count_duplicates(df, t) for t, df in raw.items()])
 
 
-def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_audit(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Primary key audit of each raw table before and after removing repeated rows."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     return prof.union_all([prof.key_audit(raw[t], t, RAW_KEYS[t]) for t in RAW_TABLES])
 
 
 def _relations(run: Run):
+    """Rows per child key with a parent flag, for each reference.
+
+    One profiling job reads them for three reports, so a shared run
+    checkpoints them once: tables of distinct keys, far smaller than the rows.
+    """
     raw = run.raw
-    for child, ccol, parent, pcol in RELATIONS:
-        yield child, ccol, parent, prof.child_key_counts(raw[child], ccol, raw[parent], pcol)
+    return run.reuse(
+        "child_keys",
+        lambda: [
+            (child, ccol, parent, prof.child_key_counts(raw[child], ccol, raw[parent], pcol))
+            for child, ccol, parent, pcol in RELATIONS
+        ],
+    )
 
 
-def orphan_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_summary(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Distinct child keys without a parent and their share, per reference."""
     parts = []
-    for child, ccol, parent, keys in _relations(Run(spark, data_dir)):
+    for child, ccol, parent, keys in _relations((run or Run(spark, data_dir))):
         known = F.col("key_value").isNotNull()
         agg = keys.agg(
             F.count_if(known).alias("child_keys"), F.count_if(known & ~F.col("has_parent")).alias("orphan_keys")
@@ -101,10 +111,10 @@ def orphan_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.union_all(parts)
 
 
-def orphan_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_values(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Every unmatched child key with its row count."""
     parts = []
-    for child, ccol, _, keys in _relations(Run(spark, data_dir)):
+    for child, ccol, _, keys in _relations((run or Run(spark, data_dir))):
         parts.append(
             keys.where(F.col("key_value").isNotNull() & ~F.col("has_parent")).select(
                 F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), "key_value", F.col("rows").cast("long")
@@ -113,10 +123,10 @@ def orphan_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.union_all(parts)
 
 
-def orphan_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_row_share(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Child rows whose reference is null or unmatched, and their share."""
     parts = []
-    for child, ccol, _, keys in _relations(Run(spark, data_dir)):
+    for child, ccol, _, keys in _relations((run or Run(spark, data_dir))):
         agg = keys.agg(F.sum("rows").alias("rows"), F.sum(F.when(~F.col("has_parent"), F.col("rows")).otherwise(0)).alias("orphan_rows"))
         parts.append(
             agg.select(
@@ -135,23 +145,23 @@ def _shared_cedulas(run: Run) -> tuple[DataFrame, DataFrame]:
     return rows, per.where(F.col("n") > 1)
 
 
-def shared_national_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_national_ids(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Histogram of distinct customer ids per national id, over shared national ids."""
-    _, shared = _shared_cedulas(Run(spark, data_dir))
+    _, shared = _shared_cedulas((run or Run(spark, data_dir)))
     return shared.groupBy(F.col("n").cast("long").alias("ids_per_cedula")).agg(F.count(F.lit(1)).alias("cedulas"))
 
 
-def conflicting_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_customer_records(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Raw customer rows behind shared national ids, ordered by national id, registration text, id."""
-    rows, shared = _shared_cedulas(Run(spark, data_dir))
+    rows, shared = _shared_cedulas((run or Run(spark, data_dir)))
     out = rows.join(shared.select("cedula"), "cedula", "left_semi")
     order = ["cedula", "fecha_registro", "cliente_id", "nombre", "fecha_nacimiento", "ciudad", "canal_adquisicion", "estado_cuenta"]
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in order]).select(*rows.columns)
 
 
-def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_cardinality(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Distinct raw spellings before and after stripping outer whitespace and lower-casing."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     parts = []
     for t, c in CATEGORY_COLUMNS:
         parts.append(
@@ -164,6 +174,10 @@ def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _failures(run: Run) -> DataFrame:
     """(table_name, column_name, raw_value) of every present value failing a plain conversion."""
+    return run.reuse("failures", lambda: _failing_values(run))
+
+
+def _failing_values(run: Run) -> DataFrame:
     raw = run.raw
     parts = []
     for cols, test in ((DATE_COLUMNS, is_plain_date_text), (AMOUNT_COLUMNS, is_plain_amount)):
@@ -175,9 +189,9 @@ def _failures(run: Run) -> DataFrame:
     return prof.union_all(parts)
 
 
-def castability_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def castability_audit(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Present raw date and amount values that fail a plain conversion, per column."""
-    run = Run(spark, data_dir)
+    run = (run or Run(spark, data_dir))
     fails = _failures(run).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("invalid_values"))
     cols = spark.createDataFrame(DATE_COLUMNS + AMOUNT_COLUMNS, "table_name string, column_name string")
     return cols.join(fails, ["table_name", "column_name"], "left").select(
@@ -185,22 +199,22 @@ def castability_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_uncastable_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_uncastable_values(spark: SparkSession, data_dir: str, k: int = 10, run: Run | None = None) -> DataFrame:
     """The k most frequent failing raw values per date or amount column.
 
     ``row_number() <= k`` lets Spark keep only the top k of each column in
     every partition before the shuffle (a window group limit), so no task
     holds all failing values of a column.
     """
-    counts = _failures(Run(spark, data_dir)).groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = _failures((run or Run(spark, data_dir))).groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
     rank = F.row_number().over(Window.partitionBy("table_name", "column_name").orderBy(F.col("rows").desc(), F.col("raw_value").asc()))
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("table_name", "column_name", F.col("rank").cast("int"), "raw_value", F.col("rows").cast("long"))
 
 
-def silver_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_value_frequencies(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Frequency of every cleaned categorical and flag value, null included."""
-    silver = Run(spark, data_dir).silver
+    silver = (run or Run(spark, data_dir)).silver
     parts = []
     for name, key, cols in SILVER_VALUE_COLUMNS:
         freq = prof.value_frequencies(silver[key], cols)
@@ -208,9 +222,9 @@ def silver_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.union_all(parts)
 
 
-def category_variant_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_variant_map(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Raw spellings with their stripped lower-case form and counts."""
-    raw = Run(spark, data_dir).raw
+    raw = (run or Run(spark, data_dir)).raw
     parts = []
     for t, c in CATEGORY_COLUMNS:
         freq = raw[t].groupBy(F.col(c).alias("original_value")).agg(F.count(F.lit(1)).alias("rows"))
@@ -224,9 +238,9 @@ def category_variant_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.union_all(parts)
 
 
-def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_distribution(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Distribution of cleaned signed amounts with high percentiles, exact, by a distributed sort."""
-    tx = Run(spark, data_dir).transactions.where(F.col("monto").isNotNull()).select(F.col("monto").cast("double").alias("monto"))
+    tx = (run or Run(spark, data_dir)).transactions.where(F.col("monto").isNotNull()).select(F.col("monto").cast("double").alias("monto"))
     names = ["p50", "p75", "p90", "p95", "p99", "p995"]
     moments = tx.agg(
         F.count(F.lit(1)).alias("n"), F.avg("monto").alias("mean"), F.stddev_samp("monto").alias("std"),
@@ -236,9 +250,9 @@ def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.join(pct, "_j", "left").select("n", "mean", "std", "min", *names, "max")
 
 
-def approximate_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approximate_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000, run: Run | None = None) -> DataFrame:
     """Approximate amount percentiles per transaction type (rank error at most n / accuracy)."""
-    tx = Run(spark, data_dir).transactions.where(F.col("monto").isNotNull())
+    tx = (run or Run(spark, data_dir)).transactions.where(F.col("monto").isNotNull())
     v = F.col("monto").cast("double")
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy)
     return tx.groupBy("tipo_transaccion").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
@@ -246,24 +260,24 @@ def approximate_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def card_type_status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_type_status_crosstab(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Cleaned card type by status code with totals."""
-    cards = Run(spark, data_dir).cards
+    cards = (run or Run(spark, data_dir)).cards
     out = stats.crosstab_with_margins(cards, F.col("tipo"), F.col("estado_codigo"), "cards")
     return out.select(F.col("_a").alias("tipo"), F.col("_b").alias("estado_codigo"), "cards")
 
 
-def refund_sign_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_sign_crosstab(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Negative amounts against the refund flag with totals."""
-    tx = Run(spark, data_dir).transactions.where(F.col("es_devolucion").isNotNull())
+    tx = (run or Run(spark, data_dir)).transactions.where(F.col("es_devolucion").isNotNull())
     neg = F.when(F.coalesce(F.col("monto") < 0, F.lit(False)), F.lit("true")).otherwise(F.lit("false"))
     out = stats.crosstab_with_margins(tx, neg, F.col("es_devolucion").cast("string"), "rows")
     return out.select(F.col("_a").alias("is_negative"), F.col("_b").alias("es_devolucion"), "rows")
 
 
-def activation_null_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_null_rate_by_type(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Per card type: cards with and without an activation time and the missing %."""
-    cards = Run(spark, data_dir).cards.where(F.col("tipo").isNotNull())
+    cards = (run or Run(spark, data_dir)).cards.where(F.col("tipo").isNotNull())
     out = cards.groupBy("tipo").agg(
         F.count(F.lit(1)).alias("total_cards"),
         F.count_if(F.col("fecha_activacion").isNull()).alias("without_activation"),
@@ -272,9 +286,9 @@ def activation_null_rate_by_type(spark: SparkSession, data_dir: str) -> DataFram
     return out.withColumn("missing_pct", F.bround(F.lit(100.0) * F.col("without_activation") / F.col("total_cards"), 2))
 
 
-def amount_audit_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_audit_by_type(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Per transaction type: count, amount range, negatives, refunds and both shares."""
-    tx = Run(spark, data_dir).transactions.where(F.col("tipo_transaccion").isNotNull())
+    tx = (run or Run(spark, data_dir)).transactions.where(F.col("tipo_transaccion").isNotNull())
     out = tx.groupBy("tipo_transaccion").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.min("monto").alias("min_amount"),
@@ -290,9 +304,9 @@ def amount_audit_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_time_spans(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Rows, timed rows, distinct customers, first and last time per dated silver column."""
-    silver = Run(spark, data_dir).silver
+    silver = (run or Run(spark, data_dir)).silver
     parts = []
     for name, key, col in SILVER_TIME_COLUMNS:
         t = F.col(col)
@@ -305,9 +319,9 @@ def table_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.union_all(parts)
 
 
-def never_activated_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def never_activated_cards(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Cleaned cards without an activation time."""
-    cards = Run(spark, data_dir).cards
+    cards = (run or Run(spark, data_dir)).cards
     return cards.where(F.col("fecha_activacion").isNull()).select("tarjeta_id", "cliente_id", "tipo", "estado_codigo", "fecha_emision")
 
 
@@ -329,8 +343,12 @@ REPORTS = {
 
 
 def run_profiling(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
-    """Write every raw profiling report as a Parquet table; return rows written per report."""
-    write_layer({name: fn(spark, data_dir) for name, fn in REPORTS.items()}, report_dir)
+    """Write every raw profiling report as a Parquet table; return rows written per report.
+
+    The reports share one set of inputs; their writes run concurrently.
+    """
+    run = Run(spark, data_dir, shared=True)
+    write_layer({name: fn(spark, data_dir, run=run) for name, fn in REPORTS.items()}, report_dir)
     parts = [
         spark.read.parquet(f"{report_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.col("rows").cast("long"), F.lit(f"{report_dir}/{name}").alias("path")
