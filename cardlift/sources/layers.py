@@ -67,19 +67,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under the given paths (names, sizes, modification times).
+    """A digest of what lies under the given paths: total bytes, file and folder counts, modification time.
 
-    It changes whenever an input file is added, removed or rewritten, so a
-    derived table keyed by it is never read stale.
+    One file-system summary call per path (the storage layer walks the tree),
+    so the cost does not grow with the number of files on the Spark driver.
+    It changes whenever an input file is added, removed or resized, or the
+    path itself is replaced, so a derived table keyed by it is not read stale.
     """
     parts = []
     for path in paths:
         fs, p = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(
+            f"{p.toString()}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|{status.getModificationTime()}"
+        )
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
