@@ -9,7 +9,7 @@ from cardlift.operators import features as feat
 from cardlift.operators import metrics, model, split, stats
 from cardlift.operators.ranking import global_row_number, quantile_bin, top_k_by_rank
 from cardlift.plans.context import SCORING_DATE, Run
-from cardlift.session import output_dir
+from cardlift.session import ensure_checkpoint_dir, output_dir
 from cardlift.sources import ranking_io
 from cardlift.sources.layers import exists, write_layer
 
@@ -291,6 +291,7 @@ class Holdout:
     """Train/test split, model fitted on train only, and holdout scores; features read once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42):
+        ensure_checkpoint_dir(spark)
         feats = _training_features(Run(spark, data_dir))
         labelled = split.stratified_split(feats, "target", "tarjeta_id", test_share, seed)
         labelled = labelled.checkpoint(eager=True)
