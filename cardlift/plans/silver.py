@@ -89,10 +89,40 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
     target = output_dir(spark, data_dir, "silver-snapshots", version)
-    publish_layer_once(spark, lambda: silver_tables(spark, data_dir), target, sort_within=TIME_SORT)
+    publish_layer_once(spark, lambda folder: write_silver(spark, data_dir, folder), target)
     return {name: read_layer(spark, target, name, SILVER_SCHEMAS[name]) for name in SILVER_NAMES.values()}
 
 
+def write_silver(spark: SparkSession, data_dir: str, silver_dir: str) -> None:
+    """Clean and write the five silver tables in two phases.
+
+    The master and the catalog are written first; the dependent tables then
+    take their orphan and catalogue flags from the written keys, so the master
+    is cleaned once instead of once per flagged table. Within a phase the
+    tables are written concurrently.
+    """
+    use_utc(spark)
+    raw = read_raw_tables(spark, data_dir)
+    write_layer(
+        {
+            "customers": cleaning.clean_customers(raw["bank_customers"]),
+            "merchant_catalog": cleaning.clean_merchant_catalog(raw["merchant_catalog"]),
+        },
+        silver_dir,
+    )
+    customers = read_layer(spark, silver_dir, "customers", SILVER_SCHEMAS["customers"])
+    merchants = read_layer(spark, silver_dir, "merchant_catalog", SILVER_SCHEMAS["merchant_catalog"])
+    write_layer(
+        {
+            "cards": cleaning.clean_cards(raw["cards"], customers),
+            "transactions": cleaning.clean_transactions(raw["card_transactions"], customers, merchants),
+            "marketing_interactions": cleaning.clean_marketing_interactions(raw["marketing_interactions"], customers),
+        },
+        silver_dir,
+        sort_within=TIME_SORT,
+    )
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customer master."""
     return silver_snapshot(spark, data_dir)["customers"]
@@ -123,11 +153,11 @@ def run_cleaning(spark: SparkSession, data_dir: str, silver_dir: str) -> DataFra
 
     Counts of silver rows come from the written tables, so the cleaning plan
     runs once per table (for the write) and is not recomputed for the report.
+    Overwriting makes a rerun after a stop give the same tables.
     """
     use_utc(spark)
-    raw = read_raw_tables(spark, data_dir)
-    silver = cleaning.clean_tables(raw)
-    write_layer({SILVER_NAMES[name]: silver[SILVER_NAMES[name]] for name in raw}, silver_dir, sort_within=TIME_SORT)
+    raw = read_raw_tables(spark, data_dir, spread=False)
+    write_silver(spark, data_dir, silver_dir)
     parts = []
     for name, df in raw.items():
         written = read_layer(spark, silver_dir, SILVER_NAMES[name])

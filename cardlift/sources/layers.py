@@ -95,10 +95,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def publish_layer_once(spark: SparkSession, tables, target: str, sort_within: dict[str, list[str]] | None = None) -> str:
-    """Write tables to a fresh folder, then rename it to ``target`` in one step.
+def publish_layer_once(spark: SparkSession, write, target: str) -> str:
+    """Write a layer to a fresh folder, then rename it to ``target`` in one step.
 
-    ``tables`` is a dict of DataFrames or a function returning one, called
+    ``write(folder)`` writes the layer's tables into the folder; it is called
     only when the layer is missing. Readers only ever see a complete layer. If
     another run published the same target first, this run's copy (a folder it
     made itself) is removed and the existing one is used.
@@ -107,7 +107,7 @@ def publish_layer_once(spark: SparkSession, tables, target: str, sort_within: di
     if exists(spark, marker):
         return target
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    write_layer(tables() if callable(tables) else tables, staging, sort_within=sort_within)
+    write(staging)
     fs, p = _fs(spark, staging)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/_COMPLETE")).close()
     _, t = _fs(spark, target)

@@ -73,3 +73,15 @@ def test_declared_silver_schemas_match_the_cleaning_plans(spark):
     for name, schema in silver.SILVER_SCHEMAS.items():
         got = [(f.name, f.dataType.simpleString()) for f in tables[name].schema.fields]
         assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
+
+
+def test_two_phase_silver_write_equals_direct_cleaning(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="cardlift-silver-")
+    silver.write_silver(spark, data_dir("odd"), folder)
+    direct = silver.silver_tables(spark, data_dir("odd"))
+    for name, schema in silver.SILVER_SCHEMAS.items():
+        written = spark.read.schema(schema).parquet(f"{folder}/{name}")
+        assert written.exceptAll(direct[name]).count() == 0, name
+        assert direct[name].exceptAll(written).count() == 0, name
