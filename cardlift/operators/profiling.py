@@ -48,15 +48,22 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def count_duplicates(df: DataFrame, table: str) -> DataFrame:
-    """Rows minus distinct rows (nulls equal to nulls): copies beyond the first of each row."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def rows_per_distinct_row(df: DataFrame) -> DataFrame:
+    """Each distinct row (nulls equal to nulls) with its number of copies in ``_n``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def count_duplicates(per_row: DataFrame, table: str) -> DataFrame:
+    """Rows minus distinct rows: copies beyond the first of each row, from rows_per_distinct_row."""
     copies = F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).cast("long")
     return per_row.agg(copies.alias("duplicate_rows")).select(F.lit(table).alias("table_name"), "duplicate_rows")
 
 
-def key_audit(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows, distinct keys, and rows sharing a key, before and after removing repeated rows."""
+def key_audit(df: DataFrame, table: str, key: str, distinct_rows: DataFrame | None = None) -> DataFrame:
+    """Rows, distinct keys, and rows sharing a key, before and after removing repeated rows.
+
+    ``distinct_rows`` may pass the table's distinct rows when already computed.
+    """
 
     def shared(frame: DataFrame) -> DataFrame:
         return frame.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
@@ -66,7 +73,7 @@ def key_audit(df: DataFrame, table: str, key: str) -> DataFrame:
         )
 
     before = shared(df).select(F.lit(1).alias("_j"), "rows", "unique_keys", F.col("dup").alias("duplicate_key_rows"))
-    after = shared(df.distinct()).select(F.lit(1).alias("_j"), F.col("dup").alias("duplicate_key_rows_after_dedup"))
+    after = shared(distinct_rows if distinct_rows is not None else df.distinct()).select(F.lit(1).alias("_j"), F.col("dup").alias("duplicate_key_rows_after_dedup"))
     return before.join(after, "_j").select(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("key_column"),

@@ -67,14 +67,22 @@ def column_profile(spark: SparkSession, data_dir: str, run: Run | None = None) -
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Exact repeated rows per raw table."""
-    raw = (run or Run(spark, data_dir)).raw
-    return prof.union_all([prof.count_duplicates(df, t) for t, df in raw.items()])
+    run = run or Run(spark, data_dir)
+    return prof.union_all([prof.count_duplicates(_row_copies(run, t), t) for t in RAW_TABLES])
 
 
 def key_audit(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Primary key audit of each raw table before and after removing repeated rows."""
-    raw = (run or Run(spark, data_dir)).raw
-    return prof.union_all([prof.key_audit(raw[t], t, RAW_KEYS[t]) for t in RAW_TABLES])
+    run = run or Run(spark, data_dir)
+    raw = run.raw
+    return prof.union_all(
+        [prof.key_audit(raw[t], t, RAW_KEYS[t], distinct_rows=_row_copies(run, t).drop("_n")) for t in RAW_TABLES]
+    )
+
+
+def _row_copies(run: Run, table: str) -> DataFrame:
+    """Distinct raw rows with their copy counts; shared by duplicate, key and national-id reports."""
+    return run.reuse(f"row_copies:{table}", lambda: prof.rows_per_distinct_row(run.raw[table]))
 
 
 def _relations(run: Run):
@@ -140,7 +148,7 @@ def orphan_row_share(spark: SparkSession, data_dir: str, run: Run | None = None)
 
 
 def _shared_cedulas(run: Run) -> tuple[DataFrame, DataFrame]:
-    rows = run.raw["bank_customers"].distinct()
+    rows = _row_copies(run, "bank_customers").drop("_n")
     per = rows.where(F.col("cedula").isNotNull()).groupBy("cedula").agg(F.count_distinct("cliente_id").alias("n"))
     return rows, per.where(F.col("n") > 1)
 
