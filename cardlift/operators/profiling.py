@@ -62,25 +62,24 @@ def count_duplicates(per_row: DataFrame, table: str) -> DataFrame:
 def key_audit(df: DataFrame, table: str, key: str, distinct_rows: DataFrame | None = None) -> DataFrame:
     """Rows, distinct keys, and rows sharing a key, before and after removing repeated rows.
 
-    ``distinct_rows`` may pass the table's distinct rows when already computed.
+    Rows per key value are counted on the raw rows and on the distinct rows
+    and joined on the key (null keys form one group), so one aggregate yields
+    both audits. ``distinct_rows`` may pass the table's distinct rows when
+    already computed.
     """
-
-    def shared(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.sum("_n").alias("rows"),
-            F.count(key).alias("unique_keys"),
-            F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("dup"),
-        )
-
-    before = shared(df).select(F.lit(1).alias("_j"), "rows", "unique_keys", F.col("dup").alias("duplicate_key_rows"))
-    after = shared(distinct_rows if distinct_rows is not None else df.distinct()).select(F.lit(1).alias("_j"), F.col("dup").alias("duplicate_key_rows_after_dedup"))
-    return before.join(after, "_j").select(
+    dedup = distinct_rows if distinct_rows is not None else df.distinct()
+    raw_n = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    dedup_n = dedup.groupBy(F.col(key).alias("_k2")).agg(F.count(F.lit(1)).alias("_m"))
+    per_key = raw_n.join(dedup_n, raw_n["_k"].eqNullSafe(dedup_n["_k2"]), "left")
+    return per_key.agg(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("key_column"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.col("unique_keys").cast("long"),
-        F.coalesce(F.col("duplicate_key_rows"), F.lit(0)).cast("long").alias("duplicate_key_rows"),
-        F.coalesce(F.col("duplicate_key_rows_after_dedup"), F.lit(0)).cast("long").alias("duplicate_key_rows_after_dedup"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.count("_k").cast("long").alias("unique_keys"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)), F.lit(0)).cast("long").alias("duplicate_key_rows"),
+        F.coalesce(F.sum(F.when(F.col("_m") > 1, F.col("_m")).otherwise(0)), F.lit(0)).cast("long").alias(
+            "duplicate_key_rows_after_dedup"
+        ),
     )
 
 
