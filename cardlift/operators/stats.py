@@ -89,6 +89,19 @@ def exact_quantiles(
     return picked.groupBy(*group_cols).pivot("_name", names).agg(F.first("_q"))
 
 
+def merge_rows(frames: list[DataFrame], keys: list[str] | None = None) -> DataFrame:
+    """Combine frames that hold different columns of the same rows (one row per key, or one row).
+
+    A union with the missing columns left null, then one aggregate taking each
+    column's non-null value: no join, and no constant-key pairing.
+    """
+    keys = keys or []
+    unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    cols = [c for c in unioned.columns if c not in keys]
+    aggs = [F.max(F.col(c)).alias(c) for c in cols]
+    return unioned.groupBy(*keys).agg(*aggs) if keys else unioned.agg(*aggs)
+
+
 def value_counts(df: DataFrame, col: str, dropna: bool = False) -> DataFrame:
     """Frequency of each value, with or without the null bucket."""
     src = df.where(F.col(col).isNotNull()) if dropna else df

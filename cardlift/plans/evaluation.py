@@ -181,14 +181,13 @@ def median_issue_of(run: Run):
 def _median_issue(run: Run) -> DataFrame:
     treated = run.holders.where(F.col("card_group") == cohorts.BOTH).select("cliente_id")
     issues = run.physical_cards().where(F.col("fecha_emision").isNotNull()).join(treated, "cliente_id", "left_semi")
-    micros = issues.select(F.unix_micros(F.col("fecha_emision")).alias("us"), F.lit(1).alias("_k"))
+    micros = issues.select(F.unix_micros(F.col("fecha_emision")).alias("us"))
     # Exact median by a distributed sort: issue times are nearly all distinct.
-    median = stats.exact_quantiles(micros, "us", [0.5], ["_k"], names=["m"])
-    counts = micros.groupBy("_k").agg(F.count(F.lit(1)).alias("cards"))
-    everything = issues.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    out = everything.join(counts, "_k", "left").join(median, "_k", "left")
+    median = stats.exact_quantiles(micros, "us", [0.5], names=["m"])
+    counts = micros.agg(F.count(F.lit(1)).alias("cards"))
+    out = stats.merge_rows([counts, median])
     return out.select(
-        F.coalesce(F.col("cards"), F.lit(0)).cast("long").alias("cards"),
+        F.col("cards").cast("long").alias("cards"),
         F.timestamp_micros(F.floor(F.col("m")).cast("long")).alias("median_issue"),
     )
 

@@ -252,10 +252,10 @@ def amount_distribution(spark: SparkSession, data_dir: str, run: Run | None = No
     names = ["p50", "p75", "p90", "p95", "p99", "p995"]
     moments = tx.agg(
         F.count(F.lit(1)).alias("n"), F.avg("monto").alias("mean"), F.stddev_samp("monto").alias("std"),
-        F.min("monto").alias("min"), F.max("monto").alias("max"), F.lit(1).alias("_j"),
+        F.min("monto").alias("min"), F.max("monto").alias("max"),
     )
-    pct = stats.exact_quantiles(tx, "monto", AMOUNT_PERCENTILES, names=names).withColumn("_j", F.lit(1))
-    return moments.join(pct, "_j", "left").select("n", "mean", "std", "min", *names, "max")
+    pct = stats.exact_quantiles(tx, "monto", AMOUNT_PERCENTILES, names=names)
+    return stats.merge_rows([moments, pct]).select("n", "mean", "std", "min", *names, "max")
 
 
 def approximate_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000, run: Run | None = None) -> DataFrame:
