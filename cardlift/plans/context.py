@@ -82,6 +82,9 @@ class Run:
 
     @cached_property
     def holders(self) -> DataFrame:
+        """Per-holder card summary: read from the snapshot when it has one, else aggregated here."""
+        if "holders" in self.silver:
+            return self.silver["holders"]
         return cohorts.holder_summary(self.cards)
 
     @cached_property

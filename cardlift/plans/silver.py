@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cardlift.operators import cleaning
+from cardlift.operators import cleaning, cohorts
 from cardlift.session import output_dir, use_utc
 from cardlift.sources.layers import fingerprint, publish_layer_once, read_layer, write_layer
 from cardlift.sources.raw import RAW_TABLES, raw_path, read_raw_tables
@@ -62,6 +62,21 @@ def _silver_schemas() -> dict[str, StructType]:
 
 SILVER_SCHEMAS = _silver_schemas()
 
+# The snapshot also keeps the per-holder card summary (ownership flags, group, first issues).
+SNAPSHOT_SCHEMAS = {
+    **SILVER_SCHEMAS,
+    "holders": StructType(
+        [
+            StructField("cliente_id", StringType(), True),
+            StructField("has_physical", BooleanType(), True),
+            StructField("has_virtual", BooleanType(), True),
+            StructField("first_physical_issue", TimestampType(), True),
+            StructField("first_virtual_issue", TimestampType(), True),
+            StructField("card_group", StringType(), True),
+        ]
+    ),
+}
+
 
 def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Lazily cleaned silver tables for a folder of raw tables, computed from the raw text."""
@@ -71,10 +86,11 @@ def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 @functools.lru_cache(maxsize=1)
 def _rules_digest() -> str:
-    """Digest of the cleaning rules' source, so a change of rules never reads an old snapshot."""
+    """Digest of the cleaning and ownership rules' source, so a change never reads an old snapshot."""
     from cardlift.functions import parsing, text
+    from cardlift.operators import cohorts
 
-    src = "".join(inspect.getsource(m) for m in (parsing, text, cleaning))
+    src = "".join(inspect.getsource(m) for m in (parsing, text, cleaning, cohorts))
     return hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
 
 
@@ -89,8 +105,15 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
     target = output_dir(spark, data_dir, "silver-snapshots", version)
-    publish_layer_once(spark, lambda folder: write_silver(spark, data_dir, folder), target)
-    return {name: read_layer(spark, target, name, SILVER_SCHEMAS[name]) for name in SILVER_NAMES.values()}
+    publish_layer_once(spark, lambda folder: _write_snapshot(spark, data_dir, folder), target)
+    return {name: read_layer(spark, target, name, SNAPSHOT_SCHEMAS[name]) for name in SNAPSHOT_SCHEMAS}
+
+
+def _write_snapshot(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Silver tables plus the per-holder card summary that most analytics start from."""
+    write_silver(spark, data_dir, folder)
+    cards = read_layer(spark, folder, "cards", SILVER_SCHEMAS["cards"])
+    write_layer({"holders": cohorts.holder_summary(cards)}, folder)
 
 
 def write_silver(spark: SparkSession, data_dir: str, silver_dir: str) -> None:

@@ -85,3 +85,12 @@ def test_two_phase_silver_write_equals_direct_cleaning(spark):
         written = spark.read.schema(schema).parquet(f"{folder}/{name}")
         assert written.exceptAll(direct[name]).count() == 0, name
         assert direct[name].exceptAll(written).count() == 0, name
+
+
+def test_snapshot_holder_summary_equals_aggregating_the_cards(spark):
+    from cardlift.operators.cohorts import holder_summary
+
+    snap = silver.silver_snapshot(spark, data_dir("odd"))
+    direct = holder_summary(snap["cards"]).select(*snap["holders"].columns)
+    assert snap["holders"].exceptAll(direct).count() == 0
+    assert direct.exceptAll(snap["holders"]).count() == 0
