@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import simhash, sketches
+from cardlift.llm import repeats, simhash, sketches
 from cardlift.llm.storage import read_table
 
 
@@ -18,3 +18,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint (hex) and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document and the digest of what is left without repeated passages."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
