@@ -40,7 +40,7 @@ CROWDED_DOCUMENTS = 20_000
 # Suffixes that meet in one tree.
 TREE_SUFFIXES = 1 << 18
 # Texts that are read together, so that their own copies needn't be shuffled.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 23
 
 
 class Pieces:

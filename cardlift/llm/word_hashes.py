@@ -56,11 +56,18 @@ def chunks(texts: Iterable[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[by
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and the n + 1 word offsets of the texts."""
+    words, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for group in chunks(texts):
+        hashes, offsets = _hash_together(group)
+        words.append(hashes)
+        counts.append(np.diff(offsets))
+    return np.concatenate(words), np.cumsum(np.concatenate(counts))
+
+
+def _hash_together(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1
     first_byte = np.concatenate([[0], np.cumsum(lengths)])
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     up, down = _chunk_powers() if len(data) <= CHUNK_BYTES + 1 else (_powers(BASE, len(data) + 1), _powers(pow(BASE, -1, 2**64), len(data) + 1))
     word = np.concatenate([[False], ~_SPACE[data]])  # the data ends with a separator
     edges = np.flatnonzero(word[1:] != word[:-1])
