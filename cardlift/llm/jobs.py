@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import repeats, simhash, sketches
+from cardlift.llm import language_id, piece_codec, repeats, simhash, sketches, token_files
 from cardlift.llm.storage import read_table
+from cardlift.session import shared_dir
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +27,44 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every document and the digest of what is left without repeated passages."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# The fold of documents, by a checksum of doc_id, that language models never learn from.
+FOLDS, HELD_OUT_FOLD = 4, 2
+
+
+def held_out(doc_id) -> Column:
+    """Whether a document belongs to the held-out fold; documents without an id do not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
+
+
+def learn_languages(docs: DataFrame) -> language_id.CodeLengths:
+    """Language models from all labelled documents outside the held-out fold."""
+    return language_id.learn(docs.where(F.col("doc_id").isNotNull() & ~held_out("doc_id")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether it was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify(docs.select("doc_id", "text"), learn_languages(docs))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+# Tokenizer files, looked up in the folder that TOKENIZER_DIR names.
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    coded = piece_codec.encode_documents(read_table(spark, data_dir, "documents"), piece_codec.model_path(PIECE_MODEL))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "agrees",
+    )
+
+
+def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token sequences and read each document's place and checksum back."""
+    folder = f"{shared_dir(spark)}/cardlift-tokens/{uuid.uuid4().hex}"
+    written = token_files.write_documents(read_table(spark, data_dir, "documents"), piece_codec.model_path(WORD_TOKENIZER), folder)
+    return token_files.read_documents(written)

@@ -176,7 +176,8 @@ def candidate_pieces(rows: DataFrame, repeated: np.ndarray, crowded: np.ndarray,
             settled = doc > lowest
             low = p.words.astype(np.uint32)
             words = [None if done else low[b:e].tobytes() for done, b, e in zip(settled.tolist(), begin.tolist(), (begin + count + window - 1).tolist())]
-            columns = [np.where(settled, key, prefix.view(np.int64)), doc, key, first.astype(np.int32), count.astype(np.int32)]
+            even = word_hashes.mix(doc.view(np.uint64) + (first.astype(np.uint64) << np.uint64(32)))
+            columns = [np.where(settled, even, prefix).view(np.int64), doc, key, first.astype(np.int32), count.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(words, pa.binary())], names=["prefix", "doc_id", "row_key", "first", "count", "words"])
 
     return rows.mapInArrow(select, PIECES)

@@ -252,7 +252,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits:
     members = distinct.join(linked, distinct["simhash"] == linked["node"]).select("simhash", "first_id", "component")
     firsts = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
     linked_ids = members.join(firsts, "component").select("simhash", "group_id")
-    ids = distinct.join(linked_ids, "simhash", "left").select("simhash", F.coalesce("group_id", "first_id").alias("component_id"))
+    # Stored, so that the last join shuffles both sides itself and can split a fingerprint that many copies share.
+    ids = keep(distinct.join(linked_ids, "simhash", "left").select("simhash", F.coalesce("group_id", "first_id").alias("component_id")))
     return hashed.join(ids, "simhash").select("doc_id", "simhash", "component_id")
 
 
