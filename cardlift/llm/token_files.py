@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ SEQUENCE = 2048
 SEQUENCES_TOGETHER = 256
 END_ID = 1
 # Encoded words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -50,15 +51,30 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as packed unsigned integers."""
         known = self.words
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        # The tokenizer lower-cases all but its special tokens, which begin with "<|".
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new = {w for words in split for w in words if w not in known}
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(coded.ids, dtype=self.dtype).tobytes()
+            new = {w for words in split for w in words}
+        # A full stop or comma after an ASCII letter or digit always stands alone.
+        ends = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        new.difference_update(ends)
+        self._learn(list(new | {part for w in ends for part in (w[:-1], w[-1:]) if part not in known}))
+        for w in ends:
+            known[w] = known[w[:-1]] + known[w[-1:]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[bytes]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
+            self.words[word] = np.array(coded.ids, dtype=self.dtype).tobytes()
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The worker's encoder: tasks that run in it one after the other share the words it knows."""
+    return WordEncoder(definition)
+
 
 def open_output(path: str):
     """A stream that writes a file of any storage that pyarrow reaches."""
@@ -134,7 +150,7 @@ def write_documents(docs: DataFrame, tokenizer_file: str, folder: str, length: i
             for start in range(0, len(whole), 1000):
                 batch = whole.slice(start, 1000)
                 if encoder is None:
-                    encoder = WordEncoder(definition.value)
+                    encoder = encoder_of(definition.value)
                     writer = SequenceWriter(f"{path}.arrows", encoder.dtype, length)
                     index_file = open_output(f"{path}.index.arrows")
                     index = pa.ipc.new_stream(index_file, INDEX)
