@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import language_id, piece_codec, repeats, simhash, sketches, token_files
+from cardlift.llm import decontamination, language_id, personal_data, piece_codec, repeats, simhash, sketches, token_files, url_filter
 from cardlift.llm.storage import read_table
 from cardlift.session import shared_dir
 
@@ -68,3 +68,26 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_dir(spark)}/cardlift-tokens/{uuid.uuid4().hex}"
     written = token_files.write_documents(read_table(spark, data_dir, "documents"), piece_codec.model_path(WORD_TOKENIZER), folder)
     return token_files.read_documents(written)
+
+
+URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW, "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = personal_data.KINDS[:4]
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    direct = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(direct), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
