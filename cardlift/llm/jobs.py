@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import decontamination, language_id, personal_data, piece_codec, repeats, simhash, sketches, token_files, url_filter
+from cardlift.llm import decontamination, html_text, language_id, personal_data, piece_codec, repeats, simhash, sketches, token_files, url_filter
 from cardlift.llm.storage import read_table
 from cardlift.session import shared_dir
 
@@ -88,6 +88,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kinds = personal_data.KINDS[:4]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", k))).cast("long").alias(f"n_{k}") for k in kinds]
     direct = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(direct), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    found = html_text.extract(pages, html_text.train(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
