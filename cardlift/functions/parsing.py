@@ -16,29 +16,29 @@ TRUE_TOKENS = ["true", "1", "s", "si", "sí"]
 FALSE_TOKENS = ["false", "0", "n", "no"]
 
 # Epoch numbers are recognised by digit count: 12-13 digits are milliseconds, 10 are seconds.
-EPOCH_MILLIS_PATTERN = "^-?[0-9]{12,13}$"
-EPOCH_SECONDS_PATTERN = "^-?[0-9]{10}$"
+EPOCH_MILLIS_PATTERN = "^-?[0-9]{12,13}\\z"
+EPOCH_SECONDS_PATTERN = "^-?[0-9]{10}\\z"
 
 # Calendar patterns tried in this order after the epoch forms; the regex gives the
 # exact shape each Spark datetime pattern accepts.
 DATETIME_FORMATS = [
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    ("^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "dd/MM/yyyy HH:mm:ss"),
-    ("^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z", "yyyy-MM-dd HH:mm:ss"),
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z", "yyyy-MM-dd"),
+    ("^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z", "dd/MM/yyyy HH:mm:ss"),
+    ("^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z", "dd/MM/yyyy"),
 ]
 
 # Formats a plain date conversion accepts when auditing raw text (no epochs);
 # ISO text with a 'T' and an optional trailing 'Z' also converts there.
 AUDIT_DATETIME_FORMATS = DATETIME_FORMATS + [
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?$", "yyyy-MM-dd'T'HH:mm:ss"),
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\\z", "yyyy-MM-dd'T'HH:mm:ss"),
 ]
 
 # Characters an amount may carry around its digits: dollar sign, thousands comma, ASCII whitespace.
 AMOUNT_NOISE = "[$, \\t\\n\\x0B\\f\\r]"
-PLAIN_DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
 # A plain number as a lenient numeric cast reads it: decimal with optional exponent.
-PLAIN_NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def _col(c: str | Column) -> Column:

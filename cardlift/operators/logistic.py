@@ -77,6 +77,8 @@ class PenalizedLogisticRegression(
                 beta = beta - step
                 if np.max(np.abs(step)) <= self.getTol() * max(1.0, np.max(np.abs(beta))):
                     break
+            else:
+                raise RuntimeError(f"the fit has not converged after {self.getMaxIter()} steps")
         finally:
             rows.unpersist()
         model = LogisticModel(coefficients=[float(b) for b in beta[:-1]], intercept=float(beta[-1]))

@@ -29,9 +29,6 @@ from cardlift.operators.logistic import PenalizedLogisticRegression
 from cardlift.operators.stats import exact_quantiles
 from cardlift.session import ensure_checkpoint_dir
 
-# Most levels a categorical input may have; the indicators are model columns.
-MAX_LEVELS = 1000
-
 
 @dataclass
 class NumericStats:

@@ -37,6 +37,9 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         F.sum("rows").alias("_rows"),
     )
     type_map = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])
+    # Columns of an empty table have no values, but still their row.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    per = names.join(per, "column_name", "left").fillna(0, ["null_count", "pseudo_null_count", "distinct_count"])
     return per.select(
         F.lit(table).alias("table_name"),
         "column_name",

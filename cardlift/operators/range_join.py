@@ -39,8 +39,8 @@ def range_join(
 
     Equivalent to: whole days from anchor to event (floored) in lo_days..hi_days-1.
     Anchors or events with a null time, key or no event in range produce no row.
-    ``event_window`` optionally bounds event times by literals (for a fixed
-    anchor), which prunes events before any shuffle.
+    ``event_window`` bounds event times by literals, which prunes events in the
+    scan; by default the bounds come from the earliest and latest anchor.
     Output: all anchor columns, all event columns except the key, and ``day_offset``.
     """
     width = bucket_days * MICROS_PER_DAY
@@ -59,6 +59,10 @@ def range_join(
         )
     )
     e = events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull())
+    if event_window is None:
+        first, last = anchors.agg(F.unix_micros(F.min(anchor_ts)), F.unix_micros(F.max(anchor_ts))).first()
+        if first is not None:
+            event_window = tuple(F.timestamp_micros(F.lit(t + days * MICROS_PER_DAY)) for t, days in ((first, lo_days), (last, hi_days)))
     if event_window is not None:
         lo, hi = event_window
         e = e.where((F.col(event_ts) >= F.lit(lo)) & (F.col(event_ts) < F.lit(hi)))

@@ -102,41 +102,22 @@ def merge_rows(frames: list[DataFrame], keys: list[str] | None = None) -> DataFr
     return unioned.groupBy(*keys).agg(*aggs) if keys else unioned.agg(*aggs)
 
 
-def value_counts(df: DataFrame, col: str, dropna: bool = False) -> DataFrame:
-    """Frequency of each value, with or without the null bucket."""
-    src = df.where(F.col(col).isNotNull()) if dropna else df
-    return src.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-
-
-# Most distinct values a crosstab column may have; it is a report over a category domain.
-MAX_CROSSTAB_VALUES = 10_000
-
-
-def crosstab_with_margins(df: DataFrame, a: Column, b: Column, out: str) -> DataFrame:
+def crosstab_with_margins(df: DataFrame, a: Column, b: Column, out: str, a_values: tuple[str, ...] = (), b_values: tuple[str, ...] = ()) -> DataFrame:
     """Two-way counts of text keys a x b with 'All' margins and the grand total.
 
-    Rows with a null key are dropped. Every pair of observed values appears,
-    zero counts included, via a pivot on b whose distinct values (a category
-    domain, checked against MAX_CROSSTAB_VALUES) become columns.
+    Rows with a null key are dropped. Every pair of values appears, zero counts
+    included: the observed ones and those given as ``a_values`` and ``b_values``.
+    Without any row only the given values and the totals are left, all zero.
     """
-    base = df.select(a.cast("string").alias("_a"), b.cast("string").alias("_b")).where(
-        F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    )
-    b_vals = sorted(r[0] for r in base.select("_b").distinct().limit(MAX_CROSSTAB_VALUES + 1).collect())
-    if len(b_vals) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"crosstab column has more than {MAX_CROSSTAB_VALUES} distinct values")
-    spark = df.sparkSession
-    if not b_vals:
-        return spark.createDataFrame([], f"_a string, _b string, {out} bigint")
-    cols = [F.col(f"`{v}`") for v in b_vals]
-    wide = base.groupBy("_a").pivot("_b", b_vals).agg(F.count(F.lit(1)))
-    wide = wide.select("_a", *[F.coalesce(c, F.lit(0)).cast("long").alias(v) for c, v in zip(cols, b_vals)])
-    wide = wide.withColumn("All", reduce(lambda x, y: x + y, cols))
-    totals = wide.agg(*[F.sum(F.col(f"`{v}`")).cast("long").alias(v) for v in b_vals + ["All"]]).select(
-        F.lit("All").alias("_a"), *[F.col(f"`{v}`") for v in b_vals + ["All"]]
-    )
-    full = wide.unionByName(totals)
-    return full.unpivot("_a", [F.col(f"`{v}`") for v in b_vals + ["All"]], "_b", out)
+    base = df.select(a.cast("string").alias("_a"), b.cast("string").alias("_b")).where("_a IS NOT NULL AND _b IS NOT NULL")
+    counts = base.cube("_a", "_b").agg(F.count(F.lit(1)).alias("_n")).select(F.coalesce("_a", F.lit("All")).alias("_a"), F.coalesce("_b", F.lit("All")).alias("_b"), "_n")
+
+    def values(column: str, given: tuple[str, ...]) -> Column:
+        return F.array_union(F.collect_set(column), F.array(*map(F.lit, (*given, "All"))))
+
+    cells = base.agg(values("_a", a_values).alias("_as"), values("_b", b_values).alias("_bs"))
+    cells = cells.select(F.explode("_as").alias("_a"), "_bs").select("_a", F.explode("_bs").alias("_b"))
+    return cells.join(counts, ["_a", "_b"], "left").select("_a", "_b", F.coalesce("_n", F.lit(0)).cast("long").alias(out))
 
 
 def standardized_mean_difference(df: DataFrame, group_col: str, treated, control, metrics: list[str]) -> DataFrame:
@@ -155,10 +136,10 @@ def standardized_mean_difference(df: DataFrame, group_col: str, treated, control
             F.var_samp(F.when(is_t, v)).alias(f"{m}_vt"),
             F.var_samp(F.when(is_c, v)).alias(f"{m}_vc"),
         ]
-    wide = df.agg(*aggs)
-    parts = []
+    rows = []
     for m in metrics:
         den = F.sqrt((F.col(f"{m}_vt") + F.col(f"{m}_vc")) / F.lit(2.0))
         smd = F.when(den == 0, F.lit(0.0)).otherwise((F.col(f"{m}_mt") - F.col(f"{m}_mc")) / den)
-        parts.append(wide.select(F.lit(m).alias("metric"), smd.alias("smd")))
-    return reduce(DataFrame.unionByName, parts)
+        rows.append(F.struct(F.lit(m).alias("metric"), smd.alias("smd")))
+    # All metrics come from one aggregated row, so the input is read once.
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))

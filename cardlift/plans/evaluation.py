@@ -157,9 +157,10 @@ def activation_delay_distribution(spark: SparkSession, data_dir: str) -> DataFra
 def follow_up_coverage(spark: SparkSession, data_dir: str, horizon: int = 60) -> DataFrame:
     """Days of transaction data after each physical issue; cards short of the post window."""
     run = Run(spark, data_dir)
-    last = run.transactions.agg(F.max("fecha")).first()[0]
+    # As microseconds: a Python time would pass through the local time zone.
+    last = run.transactions.agg(F.unix_micros(F.max("fecha"))).first()[0]
     phys = run.physical_cards().where(F.col("fecha_emision").isNotNull())
-    post = phys.select(whole_days_between(F.lit(last).cast("timestamp"), F.col("fecha_emision")).alias("post_days"))
+    post = phys.select(whole_days_between(F.timestamp_micros(F.lit(last).cast("long")), F.col("fecha_emision")).alias("post_days"))
     out = post.agg(
         F.count(F.lit(1)).alias("cards"),
         *stats.describe_aggs("post_days", [0.25, 0.5, 0.75], names=["p25", "p50", "p75"]),

@@ -279,7 +279,7 @@ def refund_sign_crosstab(spark: SparkSession, data_dir: str, run: Run | None = N
     """Negative amounts against the refund flag with totals."""
     tx = (run or Run(spark, data_dir)).transactions.where(F.col("es_devolucion").isNotNull())
     neg = F.when(F.coalesce(F.col("monto") < 0, F.lit(False)), F.lit("true")).otherwise(F.lit("false"))
-    out = stats.crosstab_with_margins(tx, neg, F.col("es_devolucion").cast("string"), "rows")
+    out = stats.crosstab_with_margins(tx, neg, F.col("es_devolucion").cast("string"), "rows", ("true", "false"), ("true", "false"))
     return out.select(F.col("_a").alias("is_negative"), F.col("_b").alias("es_devolucion"), "rows")
 
 
@@ -347,6 +347,7 @@ REPORTS = {
     "castability_audit": castability_audit,
     "top_uncastable_values": top_uncastable_values,
     "category_variant_map": category_variant_map,
+    "amount_distribution": amount_distribution,
 }
 
 

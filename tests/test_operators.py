@@ -202,3 +202,29 @@ def test_active_days_counts_timestamps_or_calendar_days(spark):
     tx = spark.createDataFrame(rows, "cliente_id string, fecha timestamp, monto double").withColumn("monto", F.col("monto").cast("decimal(18,2)"))
     assert transaction_features(base, tx, ["cliente_id"]).first().active_days == 3
     assert transaction_features(base, tx, ["cliente_id"], active_days="calendar_days").first().active_days == 2
+
+
+def test_crosstab_keeps_given_values_and_totals(spark):
+    df = spark.createDataFrame([("false", "true"), ("false", "false")], "t string, c string")
+    both = ("true", "false")
+    out = {(r._a, r._b): r.n for r in stats.crosstab_with_margins(df, F.col("t"), F.col("c"), "n", both, both).collect()}
+    assert len(out) == 9 and out["true", "All"] == 0 and out["All", "All"] == 2
+    assert [tuple(r) for r in stats.crosstab_with_margins(df.limit(0), F.col("t"), F.col("c"), "n").collect()] == [("All", "All", 0)]
+
+
+def test_range_join_reads_only_the_anchors_time_range(spark, tmp_path):
+    spark.createDataFrame([("c1", ts("2026-05-01 00:00:00"))], "k string, fecha timestamp").write.parquet(f"{tmp_path}/events")
+    anchors = spark.createDataFrame([("c1", ts("2026-05-03 00:00:00"))], "k string, at timestamp")
+    joined = range_join(anchors, spark.read.parquet(f"{tmp_path}/events"), "k", "at", "fecha", -5, 0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(fecha,2026-04-28" in plan and joined.count() == 1
+
+
+def test_profile_of_an_empty_table_and_epochs_before_a_line_break(spark):
+    from cardlift.functions.parsing import parse_mixed_timestamp
+    from cardlift.operators import profiling
+
+    rows = profiling.column_profile(spark.createDataFrame([], "a string, b int"), "t").collect()
+    assert sorted((r.column_name, r.null_count, r.null_pct, r.distinct_count) for r in rows) == [("a", 0, None, 0), ("b", 0, None, 0)]
+    df = spark.createDataFrame([("1777600000\n",), ("1777600000",)], "v string")
+    assert [r.t is None for r in df.select(parse_mixed_timestamp("v").alias("t")).collect()] == [True, False]
