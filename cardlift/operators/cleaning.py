@@ -36,11 +36,15 @@ def _apply(df: DataFrame, rules: dict[str, object]) -> DataFrame:
     return df.select(*[rules[c](F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
-def flag_missing_parent(df: DataFrame, keys: DataFrame, key: str, flag: str, parent_key: str | None = None) -> DataFrame:
+def flag_missing_parent(
+    df: DataFrame, keys: DataFrame, key: str, flag: str, parent_key: str | None = None, key_parts: int = 1
+) -> DataFrame:
     """Add a never-null ``flag``: the key is non-null and matches no parent key.
 
     ``keys`` holds the parent keys; it is reduced to distinct non-null values
     before the join so the join cannot fan out. Every row of ``df`` is kept.
+    ``key_parts`` above 1 repeats the parent keys so often and deals the rows of one
+    key over as many parts, for plans in which Spark does not split a hot key itself.
     """
     parent_key = parent_key or key
     hits = (
@@ -49,10 +53,14 @@ def flag_missing_parent(df: DataFrame, keys: DataFrame, key: str, flag: str, par
         .distinct()
         .withColumn("_has_parent", F.lit(True))
     )
-    joined = df.join(hits, df[key] == hits["_parent_key"], "left")
+    matches = df[key] == hits["_parent_key"]
+    if key_parts > 1:
+        hits = hits.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(key_parts - 1))))
+        matches = matches & (F.pmod(F.xxhash64(*df.columns), F.lit(key_parts)).cast("int") == hits["_part"])
+    joined = df.join(hits, matches, "left")
     return joined.withColumn(
         flag, F.col(key).isNotNull() & F.col("_has_parent").isNull()
-    ).drop("_parent_key", "_has_parent")
+    ).drop("_parent_key", "_has_parent", "_part")
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -91,8 +99,11 @@ def clean_cards(raw: DataFrame, customers: DataFrame) -> DataFrame:
     return flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer")
 
 
-def clean_transactions(raw: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Transactions: type, refund flag, amount and time parsed; orphans and unknown merchants flagged."""
+def clean_transactions(raw: DataFrame, customers: DataFrame, merchants: DataFrame, key_parts: int = 1) -> DataFrame:
+    """Transactions: type, refund flag, amount and time parsed; orphans and unknown merchants flagged.
+
+    ``key_parts`` is that of ``flag_missing_parent``.
+    """
     df = normalize_pseudo_missing(raw)
     df = _apply(
         df,
@@ -103,8 +114,8 @@ def clean_transactions(raw: DataFrame, customers: DataFrame, merchants: DataFram
             "es_devolucion": parse_boolean,
         },
     ).dropDuplicates()
-    df = flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer")
-    return flag_missing_parent(df, merchants, "comercio_codigo", "is_uncatalogued_merchant")
+    df = flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer", key_parts=key_parts)
+    return flag_missing_parent(df, merchants, "comercio_codigo", "is_uncatalogued_merchant", key_parts=key_parts)
 
 
 def clean_marketing_interactions(raw: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ partitioning even if an executor is lost and range bounds are sampled again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlift.session import ensure_checkpoint_dir
@@ -33,22 +33,45 @@ def global_row_number(
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))
     )
+    placed, total = _with_offsets(_fixed(tagged), F.count(F.lit(1)))
+    numbered = placed.withColumn(out, F.col("_offset") + F.col("_pos") + F.lit(1))
+    return numbered.drop("_part", "_pos", "_offset"), total
+
+
+def global_running_total(df: DataFrame, order: list[Column], weight: str, out: str) -> tuple[DataFrame, int]:
+    """Add the sum of ``weight`` over all rows up to and including each one in ``order``, a total order.
+
+    Returns the rows and the sum over all of them.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    placed, total = _with_offsets(_fixed(tagged), F.sum(weight))
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumn(out, F.col("_offset") + F.sum(weight).over(so_far)).drop("_part", "_offset"), total
+
+
+def _fixed(tagged: DataFrame) -> DataFrame:
+    """Checkpoint rows once, so that every reader sees the same partitioning."""
     tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fixed = tagged.checkpoint(eager=True)
+        return tagged.checkpoint(eager=True)
     finally:
         tagged.unpersist()
-    # One row per partition: a table bounded by the partition count, not by the data.
-    sizes = sorted(tuple(r) for r in fixed.groupBy("_part").agg(F.count(F.lit(1))).collect())
+
+
+def _with_offsets(fixed: DataFrame, size: Column) -> tuple[DataFrame, int]:
+    """Add to each row the summed size of all earlier partitions; returns the total as well.
+
+    One row per partition reaches the Spark driver: bounded by the partition count, not by the data.
+    """
     offsets, total = [], 0
-    for part, n in sizes:
+    for part, n in sorted(tuple(r) for r in fixed.groupBy("_part").agg(size).collect()):
         offsets.append((part, total))
         total += n
-    offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
-    numbered = fixed.join(F.broadcast(offset_df), "_part").withColumn(
-        out, F.col("_offset") + F.col("_pos") + F.lit(1)
-    )
-    return numbered.drop("_part", "_pos", "_offset"), total
+    offset_df = fixed.sparkSession.createDataFrame(offsets, "_part int, _offset long")
+    return fixed.join(F.broadcast(offset_df), "_part"), total
 
 
 def quantile_bin(rank: Column, n: int, q: int = 10) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlift.operators.ranking import global_row_number
+from cardlift.operators.ranking import global_running_total
 
 
 def _pname(p: float) -> str:
@@ -51,42 +51,35 @@ def rows_to_long(wide: DataFrame, entries: list[tuple[str, Column]], name_col: s
 def exact_quantiles(
     df: DataFrame, value: str, percentiles: list[float], group_cols: list[str] | None = None, names=None
 ) -> DataFrame:
-    """Exact interpolated percentiles of ``value`` per group, by a distributed sort.
-
-    Values are ranked globally on (group, value) with the partitioned row
-    number, so no task ever holds a whole group, and a hot group or a value
-    repeated many times is split over partitions by a unique tie-break. Only the
-    order statistics either side of q(n-1) are looked up (an equi-join on the
-    rank against one small row per group and percentile) and interpolated.
-    Null values are ignored; a group with no values is absent.
+    """Exact interpolated percentiles of ``value`` per group, from counts of each distinct value.
+
+    Equal values are counted before any row is shuffled, and only the counts are sorted
+    and added up over all partitions, so no task ever holds a whole group. The value at
+    a position is the smallest one whose running count goes beyond it; the values on
+    either side of q(n-1) are interpolated. Null values are ignored; a group with no
+    values is absent.
     """
     group_cols = group_cols or []
     names = names or [_pname(p) for p in percentiles]
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col("_v").asc(), F.col("_tie").asc()]
-    ranked, _ = global_row_number(vals, order, out="_r")
-    stats = ranked.groupBy(*group_cols).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for p, nm in zip(percentiles, names):
-        pos = F.lit(p) * (F.col("_n") - F.lit(1))
-        wanted.append(
-            stats.select(
-                *group_cols,
-                F.lit(nm).alias("_name"),
-                (F.col("_start") + F.floor(pos)).cast("long").alias("_rlo"),
-                (F.col("_start") + F.ceil(pos)).cast("long").alias("_rhi"),
-                (pos - F.floor(pos)).alias("_w"),
-            )
-        )
-    need = reduce(DataFrame.unionByName, wanted)
-    values = ranked.select("_r", "_v")
-    lo = values.select(F.col("_r").alias("_rlo"), F.col("_v").alias("_vlo"))
-    hi = values.select(F.col("_r").alias("_rhi"), F.col("_v").alias("_vhi"))
-    picked = need.join(lo, "_rlo").join(hi, "_rhi").withColumn(
-        "_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_w")
-    )
-    return picked.groupBy(*group_cols).pivot("_name", names).agg(F.first("_q"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col("_v").asc()]
+    summed, total = global_running_total(counts, order, "_c", out="_end")
+    if group_cols:
+        sizes = summed.groupBy(*group_cols).agg(F.min(F.col("_end") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+        sizes = sizes.withColumnsRenamed({c: f"_of_{c}" for c in group_cols})
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols])
+        summed = summed.join(sizes, same)
+    else:
+        summed = summed.withColumns({"_start": F.lit(0), "_n": F.lit(total)})
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("_end") - F.col("_start") > position, F.col("_v")))
+
+    positions = [F.lit(p) * (F.col("_n") - F.lit(1)) for p in percentiles]
+    sides = [agg for i, at in enumerate(positions) for agg in (
+        value_at(F.floor(at)).alias(f"_lo{i}"), value_at(F.ceil(at)).alias(f"_hi{i}"), F.first(at - F.floor(at)).alias(f"_w{i}"))]
+    between = [(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_w{i}")).alias(nm) for i, nm in enumerate(names)]
+    return summed.groupBy(*group_cols).agg(*sides).select(*group_cols, *between)
 
 
 def merge_rows(frames: list[DataFrame], keys: list[str] | None = None) -> DataFrame:

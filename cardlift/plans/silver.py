@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import inspect
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql.types import (
 from cardlift.operators import cleaning, cohorts
 from cardlift.session import output_dir, use_utc
 from cardlift.sources.layers import fingerprint, publish_layer_once, read_layer, write_layer
-from cardlift.sources.raw import RAW_TABLES, raw_path, read_raw_tables
+from cardlift.sources.raw import raw_path, read_raw_table, read_raw_tables
 
 # Event tables are written sorted by their time within each file, for row-group skipping on time filters.
 TIME_SORT = {"transactions": ["fecha"], "marketing_interactions": ["fecha_contacto"], "cards": ["fecha_emision"]}
@@ -37,6 +39,16 @@ SILVER_NAMES = {
     "marketing_interactions": "marketing_interactions",
     "merchant_catalog": "merchant_catalog",
 }
+RAW_NAMES = {silver: raw for raw, silver in SILVER_NAMES.items()}
+
+# Cleaning of each silver table from its raw table and the silver tables it is made from.
+CLEANERS = {
+    "customers": cleaning.clean_customers,
+    "cards": cleaning.clean_cards,
+    "transactions": cleaning.clean_transactions,
+    "marketing_interactions": cleaning.clean_marketing_interactions,
+    "merchant_catalog": cleaning.clean_merchant_catalog,
+}
 
 
 def _silver_schemas() -> dict[str, StructType]:
@@ -86,64 +98,69 @@ def silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 @functools.lru_cache(maxsize=1)
 def _rules_digest() -> str:
-    """Digest of the cleaning and ownership rules' source, so a change never reads an old snapshot."""
+    """Digest of the cleaning and ownership rules' source, so a change never reads an old table."""
     from cardlift.functions import parsing, text
-    from cardlift.operators import cohorts
 
     src = "".join(inspect.getsource(m) for m in (parsing, text, cleaning, cohorts))
     return hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
 
 
-def silver_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Silver tables as written Parquet, cleaned once per version of the raw inputs.
+# Silver tables that another one's flags or summary are made from.
+MADE_FROM = {
+    "cards": ["customers"],
+    "transactions": ["customers", "merchant_catalog"],
+    "marketing_interactions": ["customers"],
+    "holders": ["cards"],
+}
+
 
-    Analytics read typed columns, so their filters reach the Parquet scan and
-    the raw text is parsed once rather than once per query. The snapshot is
-    keyed by a fingerprint of the raw files and published atomically below the
-    shared folder; a changed input gets a new snapshot.
+class SilverSnapshot(Mapping):
+    """Silver tables by name, as written Parquet; each is cleaned when first asked for.
+
+    Analytics read typed columns, so their filters reach the Parquet scan and the
+    raw text is parsed once rather than once per query. Every table is published
+    on its own below the shared folder, in one step, under a version made of its raw
+    files, its rules and the versions of the tables it is made from. New input in one
+    table therefore leaves unrelated ones alone.
     """
-    use_utc(spark)
-    version = fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES]) + "-" + _rules_digest()
-    target = output_dir(spark, data_dir, "silver-snapshots", version)
-    publish_layer_once(spark, lambda folder: _write_snapshot(spark, data_dir, folder), target)
-    return {name: read_layer(spark, target, name, SNAPSHOT_SCHEMAS[name]) for name in SNAPSHOT_SCHEMAS}
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = use_utc(spark), data_dir
+        self._versions: dict[str, str] = {}
 
-def _write_snapshot(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Silver tables plus the per-holder card summary that most analytics start from."""
-    write_silver(spark, data_dir, folder)
-    cards = read_layer(spark, folder, "cards", SILVER_SCHEMAS["cards"])
-    write_layer({"holders": cohorts.holder_summary(cards)}, folder)
+    def __iter__(self):
+        return iter(SNAPSHOT_SCHEMAS)
 
+    def __len__(self) -> int:
+        return len(SNAPSHOT_SCHEMAS)
 
-def write_silver(spark: SparkSession, data_dir: str, silver_dir: str) -> None:
-    """Clean and write the five silver tables in two phases.
+    def version(self, name: str) -> str:
+        """Digest of everything that a table's rows depend on."""
+        if name not in self._versions:
+            parts = [_rules_digest(), *map(self.version, MADE_FROM.get(name, []))]
+            if name in RAW_NAMES:
+                parts.append(fingerprint(self.spark, raw_path(self.data_dir, RAW_NAMES[name])))
+            self._versions[name] = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:20]
+        return self._versions[name]
 
-    The master and the catalog are written first; the dependent tables then
-    take their orphan and catalogue flags from the written keys, so the master
-    is cleaned once instead of once per flagged table. Within a phase the
-    tables are written concurrently.
-    """
-    use_utc(spark)
-    raw = read_raw_tables(spark, data_dir)
-    write_layer(
-        {
-            "customers": cleaning.clean_customers(raw["bank_customers"]),
-            "merchant_catalog": cleaning.clean_merchant_catalog(raw["merchant_catalog"]),
-        },
-        silver_dir,
-    )
-    customers = read_layer(spark, silver_dir, "customers", SILVER_SCHEMAS["customers"])
-    merchants = read_layer(spark, silver_dir, "merchant_catalog", SILVER_SCHEMAS["merchant_catalog"])
-    write_layer(
-        {
-            "cards": cleaning.clean_cards(raw["cards"], customers),
-            "transactions": cleaning.clean_transactions(raw["card_transactions"], customers, merchants),
-            "marketing_interactions": cleaning.clean_marketing_interactions(raw["marketing_interactions"], customers),
-        },
-        silver_dir,
-        sort_within=TIME_SORT,
-    )
+    def __getitem__(self, name: str) -> DataFrame:
+        schema = SNAPSHOT_SCHEMAS[name]
+        target = output_dir(self.spark, self.data_dir, "silver", name, self.version(name))
+        publish_layer_once(self.spark, lambda folder: self._write(name, folder), target)
+        return read_layer(self.spark, target, name, schema)
+
+    def _write(self, name: str, folder: str) -> None:
+        parents = [self[parent] for parent in MADE_FROM.get(name, [])]
+        if name in RAW_NAMES:
+            table = CLEANERS[name](read_raw_table(self.spark, self.data_dir, RAW_NAMES[name]), *parents)
+        else:
+            table = cohorts.holder_summary(*parents)
+        write_layer({name: table}, folder, sort_within=TIME_SORT)
+
+
+def silver_snapshot(spark: SparkSession, data_dir: str) -> SilverSnapshot:
+    """The silver tables of a data folder."""
+    return SilverSnapshot(spark, data_dir)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,27 +188,26 @@ def clean_merchant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_snapshot(spark, data_dir)["merchant_catalog"]
 
 
-def run_cleaning(spark: SparkSession, data_dir: str, silver_dir: str) -> DataFrame:
-    """Clean the five raw tables, overwrite the silver layer, report rows in and out.
+def silver_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cleaning job: publish all five silver tables and report rows in, out and removed.
 
-    Counts of silver rows come from the written tables, so the cleaning plan
-    runs once per table (for the write) and is not recomputed for the report.
-    Overwriting makes a rerun after a stop give the same tables.
+    The master and the catalog come first, because the other tables take their flags
+    from them; those are then cleaned side by side. Tables whose input has not changed
+    since they were published are only counted, so a rerun after a stop goes on where
+    it ended.
     """
-    use_utc(spark)
-    raw = read_raw_tables(spark, data_dir, spread=False)
-    write_silver(spark, data_dir, silver_dir)
+    silver = silver_snapshot(spark, data_dir)
+    written = {name: silver[name] for name in ("customers", "merchant_catalog")}
+    flagged = [name for name in RAW_NAMES if name not in written]
+    for name in flagged:
+        silver.version(name)
+    with ThreadPoolExecutor(max_workers=len(flagged)) as pool:
+        written.update(zip(flagged, pool.map(silver.__getitem__, flagged)))
     parts = []
-    for name, df in raw.items():
-        written = read_layer(spark, silver_dir, SILVER_NAMES[name])
+    for name, df in read_raw_tables(spark, data_dir, spread=False).items():
         parts.append(df.select(F.lit(name).alias("table_name"), F.lit(1).alias("b"), F.lit(0).alias("s")))
-        parts.append(written.select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("s")))
+        parts.append(written[SILVER_NAMES[name]].select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("s")))
     report = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
         F.sum("b").cast("long").alias("bronze_rows"), F.sum("s").cast("long").alias("silver_rows")
     )
     return report.withColumn("rows_removed", F.col("bronze_rows") - F.col("silver_rows"))
-
-
-def silver_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole cleaning job, publishing below the shared folder for this dataset."""
-    return run_cleaning(spark, data_dir, output_dir(spark, data_dir, "silver"))

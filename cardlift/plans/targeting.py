@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+import sys
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlift.operators import features as feat
-from cardlift.operators import metrics, model, split, stats
+from cardlift.operators import logistic, metrics, model, range_join, ranking, split, stats
 from cardlift.operators.ranking import global_row_number, quantile_bin, top_k_by_rank
 from cardlift.plans.context import SCORING_DATE, Run
+from cardlift.plans.silver import silver_snapshot
 from cardlift.session import ensure_checkpoint_dir, output_dir
 from cardlift.sources import ranking_io
-from cardlift.sources.layers import exists, write_layer
+from cardlift.sources.layers import latest_run, publish_run, write_layer
 
 LABEL_WINDOW = 30
 FEATURE_WINDOW = 60
@@ -202,8 +208,18 @@ def rank_scores(scored: DataFrame) -> DataFrame:
     return ranked.select("cliente_id", "priority_score", F.col("priority_rank").cast("long"), decile.alias("priority_decile"))
 
 
+@lru_cache(maxsize=1)
+def _rules_digest() -> str:
+    """Digest of the source that features, model and ranking come from."""
+    src = "".join(inspect.getsource(m) for m in (feat, range_join, model, logistic, ranking, sys.modules[__name__]))
+    return hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
+
+
 def _published(spark: SparkSession, data_dir: str) -> str:
-    return output_dir(spark, data_dir, "gold")
+    """Folder of all targeting runs over the present version of the input."""
+    silver = silver_snapshot(spark, data_dir)
+    inputs = "|".join([_rules_digest(), *map(silver.version, ("holders", "transactions"))])
+    return output_dir(spark, data_dir, "gold", hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:20])
 
 
 def run_targeting(spark: SparkSession, data_dir: str, gold_dir: str, scoring_date: str = SCORING_DATE) -> DataFrame:
@@ -226,23 +242,28 @@ def run_targeting(spark: SparkSession, data_dir: str, gold_dir: str, scoring_dat
 
 
 def targeting_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Targeting job publishing below the shared folder for this dataset; returns the ranking."""
-    return run_targeting(spark, data_dir, _published(spark, data_dir))
+    """Targeting job publishing below the shared folder for this dataset; returns the ranking.
+
+    Ranking, CSV, features and model appear together once all are written, so readers
+    never see outputs of two runs.
+    """
+    return spark.read.parquet(f"{_publish(spark, data_dir)}/ranking_parquet")
+
+
+def _publish(spark: SparkSession, data_dir: str) -> str:
+    return publish_run(spark, lambda folder: run_targeting(spark, data_dir, folder), _published(spark, data_dir))
 
 
 def _ensure_published(spark: SparkSession, data_dir: str) -> str:
-    gold = _published(spark, data_dir)
-    if not (exists(spark, f"{gold}/model/metadata") and exists(spark, f"{gold}/ranking_csv/_SUCCESS")):
-        run_targeting(spark, data_dir, gold)
-    return gold
+    """The newest run over the present input; one is made where there is none."""
+    return latest_run(spark, _published(spark, data_dir)) or _publish(spark, data_dir)
 
 
 def saved_model_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved model and score the candidates again, without refitting."""
+    """Reload the saved model and score the candidates of the same run again, without refitting."""
     gold = _ensure_published(spark, data_dir)
     fitted = ranking_io.load_model(f"{gold}/model")
-    cands = _candidate_features(Run(spark, data_dir))
-    return rank_scores(model.predict(fitted, cands))
+    return rank_scores(model.predict(fitted, spark.read.parquet(f"{gold}/candidate_features")))
 
 
 def clamp_limit(limit) -> int:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
@@ -66,23 +68,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of what lies under the given paths: total bytes, file and folder counts, modification time.
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files below a path: each one's name, length and modification time.
 
-    One file-system summary call per path (the storage layer walks the tree),
-    so the cost does not grow with the number of files on the Spark driver.
-    It changes whenever an input file is added, removed or resized, or the
-    path itself is replaced, so a derived table keyed by it is not read stale.
+    Spark lists the files and adds up their checksums without opening them, in no
+    more tasks than the session has cores; one row reaches the Spark driver. Any
+    file added, removed or rewritten changes the digest, nested folders included.
     """
-    parts = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        parts.append(
-            f"{p.toString()}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|{status.getModificationTime()}"
-        )
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    known = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    row = known.coalesce(spark.sparkContext.defaultParallelism).agg(F.count(F.lit(1)), F.sum("file")).first()
+    return hashlib.sha1(f"{path}|{row[0]}|{row[1]}".encode("utf-8")).hexdigest()[:20]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -116,3 +112,22 @@ def publish_layer_once(spark: SparkSession, write, target: str) -> str:
         if not exists(spark, marker):
             raise RuntimeError(f"could not publish layer to {target}")
     return target
+
+
+def publish_run(spark: SparkSession, write, base: str) -> str:
+    """Write the outputs of one run to a new folder below ``base`` and show them in one step.
+
+    Folders are named by time, so the last name is the newest run. Earlier runs stay.
+    """
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return publish_layer_once(spark, write, f"{base}/{started}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest complete folder of ``publish_run`` below ``base``, if there is one."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(p))
+    complete = [name for name in names if ".staging-" not in name]
+    return f"{base}/{complete[-1]}" if complete else None

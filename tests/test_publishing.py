@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlift.plans import targeting
 from cardlift.sources import ranking_io
-from tests.conftest import data_dir
+from tests.conftest import RAW, data_dir
 
 
 def test_publish_reload_rescore_and_serve(spark):
@@ -51,3 +51,20 @@ def test_lookup_is_a_prefix_that_grows_with_the_limit(spark):
     large = [r.cliente_id for r in targeting.top_priorities_lookup(spark, folder, limit="40").collect()]
     assert len(small) == 5 and len(large) == 40
     assert large[:5] == small
+
+
+def test_changed_input_gets_a_ranking_and_model_of_its_own(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for table in RAW:
+        spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    first = {r.cliente_id: r.priority_rank for r in targeting.targeting_run(spark, str(folder)).collect()}
+    # Half of the customers leave the master after the ranking was published.
+    customers = spark.read.parquet(f"{data_dir('odd')}/bank_customers.parquet")
+    kept = customers.where(F.pmod(F.xxhash64("cliente_id"), F.lit(2)) == 0)
+    kept.write.mode("overwrite").parquet(f"{folder}/bank_customers.parquet")
+    rescored = {r.cliente_id: (r.priority_rank, r.priority_score) for r in targeting.saved_model_rescoring(spark, str(folder)).collect()}
+    gold = targeting._ensure_published(spark, str(folder))
+    published = {r.cliente_id: (r.priority_rank, r.priority_score) for r in spark.read.parquet(f"{gold}/ranking_parquet").collect()}
+    assert rescored == published
+    assert set(published) < set(first)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardlift.functions import parse_amount, parse_boolean, parse_mixed_timestamp
 from cardlift.functions.text import normalize_card_type, normalize_transaction_type, null_pseudo_missing
-from cardlift.plans import silver, silver_sql
+from cardlift.plans import evaluation, silver, silver_sql
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -75,16 +78,37 @@ def test_declared_silver_schemas_match_the_cleaning_plans(spark):
         assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
 
 
-def test_two_phase_silver_write_equals_direct_cleaning(spark):
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="cardlift-silver-")
-    silver.write_silver(spark, data_dir("odd"), folder)
+def test_published_silver_equals_direct_cleaning(spark):
+    published = silver.silver_snapshot(spark, data_dir("odd"))
     direct = silver.silver_tables(spark, data_dir("odd"))
-    for name, schema in silver.SILVER_SCHEMAS.items():
-        written = spark.read.schema(schema).parquet(f"{folder}/{name}")
-        assert written.exceptAll(direct[name]).count() == 0, name
-        assert direct[name].exceptAll(written).count() == 0, name
+    for name in silver.SILVER_SCHEMAS:
+        assert published[name].exceptAll(direct[name]).count() == 0, name
+        assert direct[name].exceptAll(published[name]).count() == 0, name
+
+
+def test_a_card_query_neither_needs_nor_cleans_transactions(spark, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for table in ("bank_customers", "cards"):
+        source = os.path.join(data_dir("odd"), f"{table}.parquet")
+        (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, folder / f"{table}.parquet")
+    assert evaluation.card_ownership(spark, str(folder)).count() > 0
+
+
+def test_versions_follow_only_the_tables_a_table_is_made_from(spark, tmp_path):
+    nested = tmp_path / "cards.parquet" / "2026"
+    nested.mkdir(parents=True)
+    for table in ("bank_customers", "merchant_catalog", "card_transactions"):
+        (tmp_path / f"{table}.parquet").write_bytes(b"one")
+    (nested / "part.parquet").write_bytes(b"one")
+    names = ("customers", "cards", "transactions", "holders")
+    before = {n: silver.silver_snapshot(spark, str(tmp_path)).version(n) for n in names}
+    # A file in a nested folder, rewritten at the same size a minute later.
+    (nested / "part.parquet").write_bytes(b"two")
+    stamp = os.stat(nested / "part.parquet").st_mtime + 60
+    os.utime(nested / "part.parquet", (stamp, stamp))
+    after = {n: silver.silver_snapshot(spark, str(tmp_path)).version(n) for n in names}
+    assert {n for n in names if before[n] != after[n]} == {"cards", "holders"}
 
 
 def test_snapshot_holder_summary_equals_aggregating_the_cards(spark):
