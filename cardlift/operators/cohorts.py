@@ -69,9 +69,14 @@ def build_cohort(holders: DataFrame, master: DataFrame, control_date, drop_null_
     )
 
 
-def tag_periods(cohort: DataFrame, transactions: DataFrame, pre: int = 60, post: int = 60) -> DataFrame:
-    """Each member's transactions labelled 'pre' (days -pre..-1) or 'post' (0..post-1); others dropped."""
-    tx = transactions.select("cliente_id", "transaccion_id", "fecha", "monto")
+def tag_periods(
+    cohort: DataFrame, transactions: DataFrame, pre: int = 60, post: int = 60, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each member's transactions labelled 'pre' (days -pre..-1) or 'post' (0..post-1); others dropped.
+
+    ``keep`` names further transaction columns to carry along.
+    """
+    tx = transactions.select("cliente_id", "transaccion_id", "fecha", "monto", *keep)
     joined = range_join(cohort, tx, "cliente_id", "index_date", "fecha", -pre, post)
     return joined.select(
         "cliente_id",
@@ -81,6 +86,7 @@ def tag_periods(cohort: DataFrame, transactions: DataFrame, pre: int = 60, post:
         "fecha",
         "monto",
         F.when(F.col("day_offset") < 0, F.lit(PRE)).otherwise(F.lit(POST)).alias("period"),
+        *keep,
     )
 
 

@@ -83,11 +83,15 @@ def transaction_features(
     active_days, recency_days of the latest event. A row without events gets
     zeros and recency window+1. ``active_days`` counts distinct event
     timestamps by default, or distinct UTC calendar days with
-    ``"calendar_days"``. ``fixed_reference`` (the same date for every row)
+    ``"calendar_days"``; ``"both"`` counts calendar days there and timestamps in
+    ``active_timestamps``. ``fixed_reference`` (the same date for every row)
     prunes transactions by literal bounds first.
     """
-    if active_days not in ("timestamps", "calendar_days"):
-        raise ValueError("active_days is 'timestamps' or 'calendar_days'")
+    if active_days not in ("timestamps", "calendar_days", "both"):
+        raise ValueError("active_days is 'timestamps', 'calendar_days' or 'both'")
+    active = {"active_days": F.col("fecha") if active_days == "timestamps" else F.to_date("fecha")}
+    if active_days == "both":
+        active["active_timestamps"] = F.col("fecha")
     tx = transactions.select("cliente_id", "fecha", "monto")
     bounds = None
     if fixed_reference is not None:
@@ -100,7 +104,7 @@ def transaction_features(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(amount).cast("double").alias("total_amount"),
         (F.sum(amount).cast("double") / F.count(amount)).alias("avg_amount"),
-        F.count_distinct(F.col("fecha") if active_days == "timestamps" else F.to_date("fecha")).alias("active_days"),
+        *[F.count_distinct(moment).alias(name) for name, moment in active.items()],
         F.max("fecha").alias("_last"),
     )
     out = base.join(agg, keys, "left")
@@ -109,7 +113,7 @@ def transaction_features(
             "tx_count": F.coalesce("tx_count", F.lit(0)).cast("long"),
             "total_amount": F.coalesce("total_amount", F.lit(0.0)),
             "avg_amount": F.coalesce("avg_amount", F.lit(0.0)),
-            "active_days": F.coalesce("active_days", F.lit(0)).cast("long"),
+            **{name: F.coalesce(name, F.lit(0)).cast("long") for name in active},
             "recency_days": F.coalesce(whole_days_between(F.col("reference_date"), F.col("_last")), F.lit(window + 1)).cast("long"),
         }
     ).drop("_last")

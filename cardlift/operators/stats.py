@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,16 @@ def rows_to_long(wide: DataFrame, entries: list[tuple[str, Column]], name_col: s
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, percentiles: list[float], group_cols: list[str] | None = None, names=None
+    df: DataFrame, value: str, percentiles: list[float], group_cols: list[str] | None = None, names=None, interpolate: bool = True
 ) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group, from counts of each distinct value.
 
     Equal values are counted before any row is shuffled, and only the counts are sorted
     and added up over all partitions, so no task ever holds a whole group. The value at
     a position is the smallest one whose running count goes beyond it; the values on
-    either side of q(n-1) are interpolated. Null values are ignored; a group with no
-    values is absent.
+    either side of q(n-1) are interpolated. Without ``interpolate`` the result is the
+    ceil(q n)-th smallest value itself. Null values are ignored; a group with no values
+    is absent.
     """
     group_cols = group_cols or []
     names = names or [_pname(p) for p in percentiles]
@@ -75,6 +77,9 @@ def exact_quantiles(
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_end") - F.col("_start") > position, F.col("_v")))
 
+    if not interpolate:
+        ranks = [F.ceil(F.lit(Decimal(str(p))) * F.col("_n")) for p in percentiles]
+        return summed.groupBy(*group_cols).agg(*[value_at(rank - F.lit(1)).alias(nm) for rank, nm in zip(ranks, names)])
     positions = [F.lit(p) * (F.col("_n") - F.lit(1)) for p in percentiles]
     sides = [agg for i, at in enumerate(positions) for agg in (
         value_at(F.floor(at)).alias(f"_lo{i}"), value_at(F.ceil(at)).alias(f"_hi{i}"), F.first(at - F.floor(at)).alias(f"_w{i}"))]

@@ -35,6 +35,13 @@ class Run:
         self.shared = shared
         self._reused: dict[str, object] = {}
 
+    @classmethod
+    def over(cls, spark: SparkSession, silver: dict[str, DataFrame]) -> Run:
+        """A run over silver tables that the caller has read, from a catalog for example."""
+        run = cls(spark, "")
+        run.silver = silver
+        return run
+
     def reuse(self, name: str, build):
         """``build()`` once per run; in a shared run its DataFrames are checkpointed for every reader."""
         if name not in self._reused:

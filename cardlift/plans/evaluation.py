@@ -67,6 +67,19 @@ def pilot_campaign_summary(spark: SparkSession, data_dir: str, campaign: str = P
     )
 
 
+def campaign_response_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts and response rate of each campaign and channel; unknown responses are left out of the rate."""
+    responded = F.col("respondio")
+    out = Run(spark, data_dir).contacts.groupBy("campana", "canal").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_distinct("cliente_id").alias("customers"),
+        _count_if(responded).alias("responded"),
+        _count_if(~responded).alias("not_responded"),
+        _count_if(responded.isNull()).alias("unknown"),
+    )
+    return out.withColumn("response_rate", F.try_divide(F.col("responded").cast("double"), F.col("responded") + F.col("not_responded")))
+
+
 def campaign_holder_overlap(spark: SparkSession, data_dir: str, campaign: str = PILOT_CAMPAIGN) -> DataFrame:
     """Campaign audience against physical card holders: sizes, intersection, differences."""
     run = Run(spark, data_dir)
@@ -266,19 +279,20 @@ def cohort_period_events(spark: SparkSession, data_dir: str, pre: int = 60, post
     return cohorts.tag_periods(run.cohort(), run.transactions, pre, post)
 
 
-def _panel(run: Run) -> DataFrame:
+def member_panel(run: Run) -> DataFrame:
+    """Dense member x period panel of a run's cohort."""
     cohort = run.cohort()
     return cohorts.period_panel(cohort, cohorts.tag_periods(cohort, run.transactions))
 
 
 def cohort_period_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense member x period panel of activity."""
-    return _panel(Run(spark, data_dir))
+    return member_panel(Run(spark, data_dir))
 
 
 def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and period: members, means and medians, rounded half to even."""
-    panel = _materialized(_panel(Run(spark, data_dir)))
+    panel = _materialized(member_panel(Run(spark, data_dir)))
     r = lambda c: F.bround(c, 2)
     keys = ["cohort_group", "period"]
     # Counts have few distinct values (in-memory median); amounts take the distributed exact median.
@@ -312,7 +326,7 @@ def monthly_transaction_coverage(spark: SparkSession, data_dir: str, year: int =
 
 def pilot_impact_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline result: per group, mean activity per member before and after, and the change."""
-    panel = _panel(Run(spark, data_dir))
+    panel = member_panel(Run(spark, data_dir))
     aggs = [F.count_distinct("cliente_id").alias("members")]
     for m in METRICS:
         aggs += [

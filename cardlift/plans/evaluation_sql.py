@@ -221,3 +221,11 @@ SELECT cohort_group, CAST(count(DISTINCT cliente_id) AS BIGINT) AS members,
   round_even(avg(active_days) FILTER (WHERE period = 'post') - avg(active_days) FILTER (WHERE period = 'pre'), 2) AS change_active_days
 FROM panel GROUP BY 1
 """)
+
+CAMPAIGN_RESPONSE_BY_CHANNEL_SQL = with_cohorts("""
+SELECT campana, canal, count(*) AS contacts, count(DISTINCT cliente_id) AS customers,
+       count(*) FILTER (WHERE respondio) AS responded, count(*) FILTER (WHERE NOT respondio) AS not_responded,
+       count(*) FILTER (WHERE respondio IS NULL) AS unknown,
+       count(*) FILTER (WHERE respondio) / nullif(count(respondio), 0)::DOUBLE AS response_rate
+FROM clean_marketing_interactions GROUP BY campana, canal
+""")

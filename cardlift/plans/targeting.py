@@ -25,6 +25,11 @@ TRAINING_COLUMNS = ["cliente_id", "tarjeta_id", "reference_date", "target"]
 FEATURE_COLUMNS = feat.NUMERIC_FEATURES + feat.CATEGORICAL_FEATURES
 
 
+def _feature_columns(active_days: str) -> list[str]:
+    at = FEATURE_COLUMNS.index("active_days") + 1
+    return FEATURE_COLUMNS[:at] + (["active_timestamps"] if active_days == "both" else []) + FEATURE_COLUMNS[at:]
+
+
 def _labelled(run: Run, window: int = LABEL_WINDOW) -> DataFrame:
     return feat.labelled_physical_cards(run.cards, run.holders, run.master, run.customers, window)
 
@@ -81,18 +86,18 @@ def label_audit(spark: SparkSession, data_dir: str, window: int = LABEL_WINDOW)
     )
 
 
-def _training_features(run: Run) -> DataFrame:
+def _training_features(run: Run, active_days: str = "timestamps") -> DataFrame:
     base = feat.eligible(_labelled(run)).select(*TRAINING_COLUMNS)
-    tx = feat.transaction_features(base, run.transactions, ["tarjeta_id"], FEATURE_WINDOW)
+    tx = feat.transaction_features(base, run.transactions, ["tarjeta_id"], FEATURE_WINDOW, active_days=active_days)
     out = feat.add_customer_features(tx, run.customers)
-    return out.select(*TRAINING_COLUMNS, *FEATURE_COLUMNS)
+    return out.select(*TRAINING_COLUMNS, *_feature_columns(active_days))
 
 
-def _candidate_features(run: Run, scoring_date: str = SCORING_DATE) -> DataFrame:
+def _candidate_features(run: Run, scoring_date: str = SCORING_DATE, active_days: str = "timestamps") -> DataFrame:
     base = feat.eligible(_candidates_all(run, scoring_date)).select("cliente_id", "reference_date")
-    tx = feat.transaction_features(base, run.transactions, ["cliente_id"], FEATURE_WINDOW, fixed_reference=scoring_date)
+    tx = feat.transaction_features(base, run.transactions, ["cliente_id"], FEATURE_WINDOW, fixed_reference=scoring_date, active_days=active_days)
     out = feat.add_customer_features(tx, run.customers)
-    return out.select("cliente_id", "reference_date", *FEATURE_COLUMNS)
+    return out.select("cliente_id", "reference_date", *_feature_columns(active_days))
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +110,15 @@ def candidate_features(spark: SparkSession, data_dir: str, scoring_date: str = S
     return _candidate_features(Run(spark, data_dir), scoring_date)
 
 
+def calendar_active_days_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of both populations with active calendar days beside the count of distinct event times."""
+    run = Run(spark, data_dir)
+    training = _training_features(run, active_days="both").withColumn("population", F.lit("training"))
+    candidates = _candidate_features(run, active_days="both").withColumn("population", F.lit("candidates"))
+    both = training.unionByName(candidates, allowMissingColumns=True)
+    return both.select("population", *TRAINING_COLUMNS, *_feature_columns("both"))
+
+
 def _both_populations(run: Run) -> DataFrame:
     return (
         _training_features(run).select(F.lit("training").alias("population"), *FEATURE_COLUMNS)
@@ -223,12 +237,17 @@ def _published(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_targeting(spark: SparkSession, data_dir: str, gold_dir: str, scoring_date: str = SCORING_DATE) -> DataFrame:
-    """Whole targeting job: fit on labelled rows, score candidates, publish ranking and model.
+    """``rank_candidates`` over the silver tables of a data folder."""
+    return rank_candidates(Run(spark, data_dir), gold_dir, scoring_date)
+
+
+def rank_candidates(run: Run, gold_dir: str, scoring_date: str = SCORING_DATE) -> DataFrame:
+    """Whole targeting job: fit on labelled rows, score candidates, write ranking and model.
 
     Features are written once to the gold folder and read back, so the fit,
     the scoring and the report do not recompute the feature plans.
     """
-    run = Run(spark, data_dir)
+    spark = run.spark
     write_layer({"training_features": _training_features(run), "candidate_features": _candidate_features(run, scoring_date)}, gold_dir)
     train = spark.read.parquet(f"{gold_dir}/training_features")
     cands = spark.read.parquet(f"{gold_dir}/candidate_features")
@@ -254,14 +273,14 @@ def _publish(spark: SparkSession, data_dir: str) -> str:
     return publish_run(spark, lambda folder: run_targeting(spark, data_dir, folder), _published(spark, data_dir))
 
 
-def _ensure_published(spark: SparkSession, data_dir: str) -> str:
+def published_run(spark: SparkSession, data_dir: str) -> str:
     """The newest run over the present input; one is made where there is none."""
     return latest_run(spark, _published(spark, data_dir)) or _publish(spark, data_dir)
 
 
 def saved_model_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved model and score the candidates of the same run again, without refitting."""
-    gold = _ensure_published(spark, data_dir)
+    gold = published_run(spark, data_dir)
     fitted = ranking_io.load_model(f"{gold}/model")
     return rank_scores(model.predict(fitted, spark.read.parquet(f"{gold}/candidate_features")))
 
@@ -277,7 +296,7 @@ def clamp_limit(limit) -> int:
 
 def top_priorities_lookup(spark: SparkSession, data_dir: str, limit=None) -> DataFrame:
     """First N rows of the published ranking, by rank, with a JSON record per row."""
-    gold = _ensure_published(spark, data_dir)
+    gold = published_run(spark, data_dir)
     ranking = ranking_io.read_ranking_csv(spark, f"{gold}/ranking_csv")
     cols = ["cliente_id", "priority_score", "priority_rank", "priority_decile"]
     top = top_k_by_rank(ranking, "priority_rank", clamp_limit(limit))
@@ -286,7 +305,7 @@ def top_priorities_lookup(spark: SparkSession, data_dir: str, limit=None) -> Dat
 
 def ranking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and score range per priority decile of the published ranking."""
-    gold = _ensure_published(spark, data_dir)
+    gold = published_run(spark, data_dir)
     ranking = spark.read.parquet(f"{gold}/ranking_parquet")
     return ranking.groupBy("priority_decile").agg(
         F.count(F.lit(1)).alias("candidates"),

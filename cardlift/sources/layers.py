@@ -11,17 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Reads every Parquet file below a folder, nested folders included, as one table.
+NESTED_PARQUET = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
+
+
 def read_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
     """Load a table registered in the session catalog."""
     return spark.table(table_name)
 
 
-def read_parquet_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """Read every ``.parquet`` file under a folder, nested folders included, as one table."""
-    reader = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
+def register_table(spark: SparkSession, name: str, path: str, **options: str) -> DataFrame:
+    """Give Parquet files a name in the catalog, in place of the files it named before, and read it by name.
+
+    The files stay where they are. A table whose files the catalog manages itself is not
+    replaced, because dropping it would delete them.
+    """
+    database = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table or a view; choose another catalog or remove it first")
+        spark.sql(f"DROP TABLE {name}")
+    schema = spark.read.options(**options).parquet(path).schema
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema, **options)
+    return read_catalog_table(spark, name)
 
 
 def write_layer(

@@ -14,7 +14,7 @@ NAMES = [
     "follow_up_coverage", "median_treated_issue_date", "pilot_cohort", "cohort_pre_metrics",
     "cohort_baseline_comparison", "standardized_mean_differences", "physical_conversion_summary",
     "conversion_by_issue_month", "cohort_period_events", "cohort_period_panel", "cohort_period_summary",
-    "monthly_transaction_coverage", "pilot_impact_evaluation",
+    "monthly_transaction_coverage", "pilot_impact_evaluation", "campaign_response_by_channel",
 ]
 
 

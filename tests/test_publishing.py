@@ -64,7 +64,7 @@ def test_changed_input_gets_a_ranking_and_model_of_its_own(spark, tmp_path):
     kept = customers.where(F.pmod(F.xxhash64("cliente_id"), F.lit(2)) == 0)
     kept.write.mode("overwrite").parquet(f"{folder}/bank_customers.parquet")
     rescored = {r.cliente_id: (r.priority_rank, r.priority_score) for r in targeting.saved_model_rescoring(spark, str(folder)).collect()}
-    gold = targeting._ensure_published(spark, str(folder))
+    gold = targeting.published_run(spark, str(folder))
     published = {r.cliente_id: (r.priority_rank, r.priority_score) for r in spark.read.parquet(f"{gold}/ranking_parquet").collect()}
     assert rescored == published
     assert set(published) < set(first)
