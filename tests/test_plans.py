@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardlift.plans import evaluation, profiling, targeting
+from cardlift.plans import effects, evaluation, profiling, targeting, waves
 from tests.conftest import data_dir
 
 JOBS = [
@@ -22,6 +22,12 @@ JOBS = [
     for n in ["training_population", "candidate_population", "eligibility_audit", "label_audit",
               "training_feature_table", "candidate_features", "feature_rule_violations",
               "feature_distribution_comparison", "stratified_holdout_split", "baseline_decile_lift"]
+] + [
+    (effects, n)
+    for n in ["cohort_difference_in_differences", "activity_matched_effect", "cohort_weekly_event_study",
+              "pilot_change_by_transaction_type"]
+] + [
+    (waves, n) for n in ["scoring_snapshot_readiness", "activation_label_maturity"]
 ] + [
     (profiling, n)
     for n in ["table_overview", "column_profile", "duplicate_row_counts", "key_audit", "orphan_key_summary",
