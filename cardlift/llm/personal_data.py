@@ -3,8 +3,9 @@
 E-mail and IP addresses, payment cards and phone numbers are found by their form. A
 term can give such an entity away even where the entity itself is removed. How much
 it tells is measured over the corpus: the pointwise mutual information of term and
-entity, as a share of the entity's information content. Terms beside an entity that
-tell at least ``DISCLOSURE`` of it are reported with it and generalised too.
+entity, as a share of the entity's information content. Every word of a text that
+holds the entity is measured, and those that tell at least ``DISCLOSURE`` of it are
+reported and generalised too.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9
 # Different texts that have to hold a term and an entity together.
 LEAST_TEXTS = 3
-# Words on either side of an entity that may give it away.
-NEAR_WORDS = 3
 FILTER_POWER, FILTER_SEEDS = 22, [1, 2]
 
 # Possessive repeats and the look-behinds keep matching linear on long texts; \G lets
@@ -33,9 +32,8 @@ PATTERNS = {
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_WORD = r"[^\x20\x09-\x0D]+"
-# Characters on either side of an entity that are searched for the words near it.
-NEAR_CHARACTERS = 200
+_WORD = r"[\p{L}\p{M}\p{N}_]++"
+_NO_WORD = r"[^\p{L}\p{M}\p{N}_]+"
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -54,16 +52,16 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, kind: str, offset: Column | None = None) -> Column:
-    """Valid spans of one kind, from the matches and the gaps between them."""
+def _matches(text: Column, pattern: str, kind: str, wanted: Column | None = None) -> Column:
+    """Valid spans of one kind, from the matches and the gaps between them; with ``wanted`` only of these values."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct((F.lit(0) if offset is None else offset).alias("at"), F.array().cast(SPANS).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(state, part):
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
-        good = part["value"].isNotNull() & _valid(kind, part["value"])
+        good = part["value"].isNotNull() & (_valid(kind, part["value"]) if wanted is None else F.array_contains(wanted, part["value"]))
         return F.struct(end.alias("at"), F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     return F.aggregate(parts, start, add, lambda state: state["spans"])
@@ -78,50 +76,68 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(email, numbers, phone))
 
 
-def _words_near(text: Column, span: Column) -> Column:
-    """The nearest words with a letter on either side of a span, as spans of kind term."""
-    first = F.greatest(span["start"] - NEAR_CHARACTERS, F.lit(0))
-    before = _matches(F.substring(text, first + 1, span["start"] - first), _WORD, "term", first)
-    after = _matches(F.substring(text, span["end"] + 1, F.lit(NEAR_CHARACTERS)), _WORD, "term", span["end"])
-    near = F.concat(F.slice(F.reverse(before), 1, NEAR_WORDS), F.slice(after, 1, NEAR_WORDS))
-    return F.filter(near, lambda w: w["value"].rlike(r"\p{L}"))
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, so that all other places stay."""
 
+    def blank(state, span):
+        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        blanks = F.repeat(F.lit(" "), span["end"] - F.greatest(span["start"], state["at"]))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, blanks).alias("out"))
 
-def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """(entity, term): the terms that tell too much about an entity near them.
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(spans, start, blank, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def _count_texts(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    """In how many different texts each group stands, from one row for each document and group.
+
+    Only texts that may have copies (column copied) are told apart by their key; the
+    rows of all others are counted where they are.
+    """
+    counted = rows.groupBy(*by, F.when(F.col("copied"), F.col("text_key")).alias("copy")).agg(F.count("*").alias("n_rows"))
+    return counted.groupBy(*by).agg(F.sum(F.when(F.col("copy").isNull(), F.col("n_rows")).otherwise(1)).alias(name))
+
+
+def _filter(keys: DataFrame, column: str) -> Column:
+    """Whether ``column`` may be one of the keys; a filter of fixed size, whose false is certain."""
+    return bit_arrays.holds(bit_arrays.build(keys.select(F.col(column).alias("key")), FILTER_POWER, FILTER_SEEDS), F.col(column), FILTER_POWER, FILTER_SEEDS)
+
+
+def revealing_terms(texts: DataFrame) -> DataFrame:
+    """(entity, term): the terms that tell too much about an entity in the same texts.
 
-    ``found`` has a row for each entity and word near it (entity, term, text_key),
-    ``texts`` the column text. Copies of a text count once. The counts of terms
-    cover the whole corpus; a filter of fixed size keeps words that stand near no
-    entity out of that count.
+    ``texts`` has text_key, text and direct, the text's identifiers. Copies of a text
+    count once. An entity in fewer than ``LEAST_TEXTS`` texts can't have a term
+    that often beside it, and one in every text has no information to give away.
     """
-    together = keep(found.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS))
-    known = bit_arrays.build(together.select(F.col("term").alias("key")).distinct(), FILTER_POWER, FILTER_SEEDS)
-    words = texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("term"))
-    n_term = words.where(bit_arrays.holds(known, F.col("term"), FILTER_POWER, FILTER_SEEDS)).distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    n_entity = found.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    n = texts.agg(F.count_distinct(F.xxhash64("text")).cast("double")).scalar()
-    told = F.log2(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log2(n / F.col("n_entity"))
-    return together.join(n_term, "term").join(n_entity, "entity").where(told >= DISCLOSURE).select("entity", "term")
+    keys = texts.groupBy("text_key").agg(F.count("*").alias("copies"))
+    n = keys.agg(F.count("*").cast("double")).scalar()
+    texts = texts.withColumn("copied", _filter(keys.where("copies > 1"), "text_key"))
+    entities = texts.where(F.size("direct") > 0).select("text_key", "copied", "text", "direct", F.explode(F.array_distinct("direct.value")).alias("entity"))
+    n_entity = keep(_count_texts(entities, ["entity"], "n_entity").where((F.col("n_entity") >= LEAST_TEXTS) & (F.col("n_entity") < n)))
+    words = F.explode(F.array_distinct(F.split(_blanked(F.col("text"), F.col("direct")), _NO_WORD))).alias("term")
+    pairs = entities.where(_filter(n_entity, "entity")).select("text_key", "copied", "entity", words).where(F.col("term").rlike(r"\p{L}"))
+    together = keep(_count_texts(pairs, ["entity", "term"], "n_both").where(F.col("n_both") >= LEAST_TEXTS))
+    n_term = _count_texts(texts.select("text_key", "copied", words).where(_filter(together.select("term").distinct(), "term")), ["term"], "n_term")
+    told = F.log2(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
+    return together.join(n_term, "term").join(n_entity, "entity").where(told >= DISCLOSURE * F.log2(n / F.col("n_entity"))).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with spans: the identifiers, and the terms near them that reveal them.
+    """All columns of ``docs`` with spans: the identifiers, and the terms that reveal one in the same text.
 
     A span has start and end in code points (end exclusive), kind and value; spans
     are ordered by start, then kind. Only the column text is read, and a column
     already named spans is replaced. A null text has no spans; repeated rows stay.
     """
-    texts = docs.select("text").where("text IS NOT NULL")
-    direct = texts.select(F.xxhash64("text").alias("text_key"), "text", identifiers(F.col("text")).alias("direct")).where(F.size("direct") > 0)
-    near = direct.select("text_key", "text", F.explode("direct").alias("span")).select("text_key", F.col("span.value").alias("entity"), F.explode(_words_near(F.col("text"), F.col("span"))).alias("word"))
-    found = keep(near.select("text_key", "entity", "word", F.col("word.value").alias("term")).distinct())
-    telling = revealing_terms(found, texts)
-    terms = found.join(telling, ["entity", "term"]).groupBy(F.col("text_key").alias("terms_of")).agg(F.collect_set("word").alias("revealing"))
-    own = identifiers(F.col("text"))
-    joined = docs.drop("spans").join(terms, F.xxhash64("text") == F.col("terms_of"), "left").withColumn("spans", F.coalesce(own, F.array().cast(SPANS)))
-    apart = F.filter("revealing", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return joined.withColumn("spans", F.when(F.col("revealing").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))).drop("terms_of", "revealing")
+    texts = docs.select("text").where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text", identifiers(F.col("text")).alias("direct"))
+    telling = keep(revealing_terms(texts))
+    held = texts.select("text_key", F.explode("direct.value").alias("entity")).distinct()
+    terms = held.join(telling, "entity").groupBy(F.col("text_key").alias("terms_of")).agg(F.collect_set("term").alias("revealing"))
+    joined = docs.drop("spans").join(terms, F.xxhash64("text") == F.col("terms_of"), "left").withColumn("spans", F.coalesce(identifiers(F.col("text")), F.array().cast(SPANS)))
+    found = _matches(_blanked(F.col("text"), F.col("spans")), _WORD, "term", F.col("revealing"))
+    return joined.withColumn("spans", F.when(F.col("revealing").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", found)))).drop("terms_of", "revealing")
 
 
 def listed(spans: Column) -> Column:

@@ -61,3 +61,16 @@ def test_revealing_terms_and_sanitizing(spark):
     assert clean[0].text == texts[0].replace("Zanthor", "[TERM]").replace("z@x.org", "[EMAIL]") and clean[0].n_chars == len(clean[0].text)
     assert clean[30].text == texts[30] and clean[89].text is None and clean[90].text == "mail [EMAIL]"
     assert personal_data.sanitize(documents(spark, [])).count() == 0
+
+
+def test_terms_far_from_the_entity(spark):
+    # Made-up name and address, many words apart, and the name again later in the text.
+    texts = [f"Zanthor, {text(i, 50)} z@x.org {text(i + 50, 50)} so Zanthor." for i in range(4)] + [text(i, 60) for i in range(100, 180)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitize(documents(spark, texts, clash=False)).collect()}
+    for i, t in enumerate(texts):
+        assert clean[i] == t.replace("Zanthor", "[TERM]").replace("z@x.org", "[EMAIL]").replace(" so ", " [TERM] ")
+
+
+def test_an_entity_in_every_text_gives_nothing_away(spark):
+    texts = [f"{text(i, 5)} Zanthor z@x.org" for i in range(4)]  # made-up name and address
+    assert all(s == brute(texts[i]) for i, s in spans_of(personal_data.find_personal_data(documents(spark, texts))).items())
