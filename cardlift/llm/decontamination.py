@@ -9,6 +9,9 @@ substitutions share at least one hash.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +21,44 @@ MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
 WINDOW = 13
 LEAST_SHARE = 0.8
+# Items of fewer tokens are hashed as a whole.
+SHORTER = SPAN
 # log2 of the bits of the filter that keeps most of the corpus out of the join: 512 KB.
 FILTER_POWER = 22
 FILTER_SEEDS = [1]
 
 
+# Scripts that put no spaces between words, and a quick test for texts that may have them.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_MAY_BE_UNSPACED = r"[\u0E00-\u1FFF\u2E80-\x{10FFFF}]"
+
+
 def tokens(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-cased runs of letters and digits; single characters in scripts without spaces between words."""
+    apart = F.when(text.rlike(_MAY_BE_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(apart), r"[^\p{L}\p{N}]+"), "")
+
 
+def masks(length: int) -> list[tuple[int, ...]]:
+    """Places of the tokens that each seed of a whole item picks: all of them, as a short item has to be unchanged."""
+    return [tuple(range(length))]
 
-def _seeds(rows: DataFrame, kept: list[str]) -> DataFrame:
-    """A row for every run of SPAN tokens: the kept columns, its place and its hash under each mask."""
-    shifted = F.arrays_zip(*(F.slice("tokens", k + 1, F.size("tokens")).alias(f"t{k}") for k in range(SPAN)))
-    runs = rows.where(F.size("tokens") >= SPAN).select(*kept, "tokens", F.posexplode(shifted).alias("place", "run")).where(F.col("run")[f"t{SPAN - 1}"].isNotNull())
-    hashes = [F.xxhash64(F.lit(m), *(F.col("run")[f"t{k}"] for k in mask)).alias(f"seed{m}") for m, mask in enumerate(MASKS)]
-    return runs.select(*kept, "tokens", "place", *hashes)
+
+def _seeds(rows: DataFrame, kept: list[str], lengths: list[int]) -> tuple[DataFrame, dict[int, list[str]]]:
+    """A row for every token with its place and the hashes of the run that begins there.
+
+    The hashes' names are given by item length; a hash is null where the text ends
+    within the run. ``WINDOW`` stands for all items of that length or more.
+    """
+    picked = {n: (SPAN, MASKS) if n == WINDOW else (n, masks(n)) for n in lengths}
+    shifted = F.arrays_zip(*(F.slice("tokens", k + 1, F.size("tokens")).alias(f"t{k}") for k in range(max(span for span, _ in picked.values()))))
+    runs = rows.where(F.size("tokens") > 0).select(*kept, "tokens", F.posexplode(shifted).alias("place", "run"))
+    hashes = {
+        f"seed{n}_{m}": F.when(F.col("run")[f"t{span - 1}"].isNotNull(), F.xxhash64(F.lit(n), F.lit(m), *(F.col("run")[f"t{k}"] for k in mask)))
+        for n, (span, choices) in picked.items() for m, mask in enumerate(choices)
+    }
+    names = {n: [f"seed{n}_{m}" for m in range(len(choices))] for n, (_, choices) in picked.items()}
+    return runs.select(*kept, "tokens", "place", *(h.alias(name) for name, h in hashes.items())), names
 
 
 def _around(place: Column) -> list[Column]:
@@ -54,23 +79,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share): the documents that hold a passage of a benchmark item.
 
     They share a window of 13 aligned tokens, or the whole of a shorter item, of
-    which at least 80 percent are equal; share is the best window's. ``docs`` needs
+    which at least 80 percent are equal; share is the best window's. Items under 8
+    tokens have to be there unchanged. ``docs`` needs
     doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
-    Case, punctuation and white space don't count. Null texts and items under 8
-    tokens match nothing; repeated rows give one row, and rows without an id are
+    Case, punctuation and white space don't count. Null texts and items without
+    a token match nothing; repeated rows give one row, and rows without an id are
     reported with a null one.
     """
-    items = _seeds(benchmark.select("item_id", tokens(F.col("text")).alias("tokens")), ["item_id"])
-    seeds = [f"seed{m}" for m in range(len(MASKS))]
+    rows = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
+    needed = F.least(F.size("tokens"), F.lit(WINDOW))
+    short = {r.n for r in rows.select(needed.alias("n")).distinct().collect() if r.n < SHORTER}
+    items, seeds = _seeds(rows, ["item_id"], [*sorted(short), WINDOW])
+    own = F.array(*seeds[WINDOW])
+    for n in short:
+        own = F.when(needed == n, F.when(F.col("place") == 0, F.array(*seeds[n]))).otherwise(own)
     item_around, item_before = _around(F.col("place"))
-    items = items.select(
-        "item_id", item_around.alias("item_tokens"), item_before.alias("item_before"), F.least(F.size("tokens"), F.lit(WINDOW)).alias("needed"), F.explode(F.array(*seeds)).alias("key")
-    )
+    items = items.select("item_id", item_around.alias("item_tokens"), item_before.alias("item_before"), needed.alias("needed"), F.explode(own).alias("key")).where("key IS NOT NULL")
     known = bit_arrays.build(items.select("key").distinct(), FILTER_POWER, FILTER_SEEDS)
-    runs = _seeds(docs.select("doc_id", tokens(F.col("text")).alias("tokens")), ["doc_id"])
-    may_hit = [bit_arrays.holds(known, F.col(s), FILTER_POWER, FILTER_SEEDS) for s in seeds]
+    runs, _ = _seeds(docs.select("doc_id", tokens(F.col("text")).alias("tokens")), ["doc_id"], [*sorted(short), WINDOW])
+    may_hit = {s: F.col(s).isNotNull() & bit_arrays.holds(known, F.col(s), FILTER_POWER, FILTER_SEEDS) for names in seeds.values() for s in names}
     doc_around, doc_before = _around(F.col("place"))
-    runs = runs.where(may_hit[0] | may_hit[1]).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), F.explode(F.array(*seeds)).alias("key"))
+    hit = F.array(*(F.when(may, F.col(s)) for s, may in may_hit.items()))
+    runs = runs.where(reduce(or_, may_hit.values())).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), F.explode(hit).alias("key")).where("key IS NOT NULL")
     before = F.least("doc_before", "item_before")
     length = F.least(F.size("doc_tokens") - F.col("doc_before"), F.size("item_tokens") - F.col("item_before")) + before
     share = _best_share(F.slice("doc_tokens", F.col("doc_before") - before + 1, length), F.slice("item_tokens", F.col("item_before") - before + 1, length), F.col("needed"))

@@ -15,11 +15,12 @@ def brute(texts: list[str | None], items: list[str | None]) -> set:
     for d, x in enumerate(map(split, texts)):
         for i, y in enumerate(map(split, items)):
             n = min(13, len(y))
-            if n < 8:
+            if n == 0:
                 continue
+            least = n if n < 8 else 0.8 * n
             for shift in range(-len(y) + n, len(x) - n + 1):
                 equal = [0 <= j + shift < len(x) and x[j + shift] == y[j] for j in range(len(y))]
-                if any(sum(equal[s : s + n]) >= 0.8 * n for s in range(len(y) - n + 1)):
+                if any(sum(equal[s : s + n]) >= least for s in range(len(y) - n + 1)):
                     found.add((d, i))
                     break
     return found
@@ -51,3 +52,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, text(1, 20))], "item_id long, text string")
     assert decontamination.contaminated(documents(spark, []), items).count() == 0
     assert decontamination.contaminated(documents(spark, [text(1, 20)]), items.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Emma?", "水は何度で沸騰しますか", "น้ำเดือดที่กี่องศา", "中国的首都是哪一座城市呢请回答"]
+    texts = ["He asked: who wrote Emma", "who wrote it, Emma", *(f"前{t}後" for t in items[1:]), "中国的首都"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0), (2, 1), (3, 2), (4, 3)}
