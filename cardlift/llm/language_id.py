@@ -177,5 +177,10 @@ def identify(docs: DataFrame, model: CodeLengths) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: CodeLengths) -> DataFrame:
-    """The documents whose language can be told; those without a text or a letter go."""
+    """The documents whose language can be told; only those without a text or a letter go.
+
+    The same holds if no language was learned, as then no text has a known language.
+    """
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

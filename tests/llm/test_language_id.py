@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cardlift.llm import language_id
 from tests.llm.corpus import ODD_TEXTS
 
@@ -71,3 +72,9 @@ def test_nothing_to_learn_from(spark):
     model = language_id.learn(empty)
     assert language_id.identify(empty, model).count() == 0
     assert [r.lang_pred for r in language_id.identify(spark.createDataFrame([("some text",)], "text string"), model).collect()] == ["und"]
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(0, "some text", None), (1, None, None), (2, "12 !", None), (3, "é", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 3} and kept.columns == docs.columns
