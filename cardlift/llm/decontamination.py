@@ -4,13 +4,14 @@ A mask picks some of a run of consecutive tokens and ignores the others, so a ha
 of the picked ones survives substitutions at ignored places. Documents and
 benchmark items that share such a hash are compared around the hit, token by
 token. The two masks are chosen so that any 13 aligned tokens with up to two
-substitutions share at least one hash.
+substitutions share at least one hash. Shorter items have masks of their own, over
+the whole item.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
 WINDOW = 13
 LEAST_SHARE = 0.8
-# Items of fewer tokens are hashed as a whole.
-SHORTER = SPAN
 # log2 of the bits of the filter that keeps most of the corpus out of the join: 512 KB.
 FILTER_POWER = 22
 FILTER_SEEDS = [1]
@@ -40,8 +39,15 @@ def tokens(text: Column) -> Column:
 
 
 def masks(length: int) -> list[tuple[int, ...]]:
-    """Places of the tokens that each seed of a whole item picks: all of them, as a short item has to be unchanged."""
-    return [tuple(range(length))]
+    """Places of the tokens that each seed of a whole item picks.
+
+    The places are dealt into one more than twice as many parts as tokens may
+    change, and each seed leaves out as many parts as that, so some seed leaves out
+    every changed token.
+    """
+    changes = length - ceil(LEAST_SHARE * length) if length >= SPAN else 0
+    parts = 2 * changes + 1
+    return [tuple(k for k in range(length) if k % parts not in out) for out in combinations(range(parts), changes)]
 
 
 def _seeds(rows: DataFrame, kept: list[str], lengths: list[int]) -> tuple[DataFrame, dict[int, list[str]]]:
@@ -88,7 +94,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     rows = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
     needed = F.least(F.size("tokens"), F.lit(WINDOW))
-    short = {r.n for r in rows.select(needed.alias("n")).distinct().collect() if r.n < SHORTER}
+    short = {r.n for r in rows.select(needed.alias("n")).distinct().collect() if r.n < WINDOW}
     items, seeds = _seeds(rows, ["item_id"], [*sorted(short), WINDOW])
     own = F.array(*seeds[WINDOW])
     for n in short:
@@ -97,10 +103,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", item_around.alias("item_tokens"), item_before.alias("item_before"), needed.alias("needed"), F.explode(own).alias("key")).where("key IS NOT NULL")
     known = bit_arrays.build(items.select("key").distinct(), FILTER_POWER, FILTER_SEEDS)
     runs, _ = _seeds(docs.select("doc_id", tokens(F.col("text")).alias("tokens")), ["doc_id"], [*sorted(short), WINDOW])
-    may_hit = {s: F.col(s).isNotNull() & bit_arrays.holds(known, F.col(s), FILTER_POWER, FILTER_SEEDS) for names in seeds.values() for s in names}
+    runs = runs.select("doc_id", "tokens", "place", F.explode(F.array(*(s for names in seeds.values() for s in names))).alias("key"))
     doc_around, doc_before = _around(F.col("place"))
-    hit = F.array(*(F.when(may, F.col(s)) for s, may in may_hit.items()))
-    runs = runs.where(reduce(or_, may_hit.values())).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), F.explode(hit).alias("key")).where("key IS NOT NULL")
+    runs = runs.where(F.col("key").isNotNull() & bit_arrays.holds(known, F.col("key"), FILTER_POWER, FILTER_SEEDS)).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), "key")
     before = F.least("doc_before", "item_before")
     length = F.least(F.size("doc_tokens") - F.col("doc_before"), F.size("item_tokens") - F.col("item_before")) + before
     share = _best_share(F.slice("doc_tokens", F.col("doc_before") - before + 1, length), F.slice("item_tokens", F.col("item_before") - before + 1, length), F.col("needed"))

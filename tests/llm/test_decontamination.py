@@ -1,5 +1,6 @@
 """Benchmark passages against aligning every document with every item."""
 
+import itertools
 import random
 import re
 
@@ -41,8 +42,7 @@ def test_equals_brute_force(spark):
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)], "item_id long, text string, doc_id string")
     rows = decontamination.contaminated(documents(spark, texts), benchmark).collect()
     found, expected = {(r.doc_id, r.item_id) for r in rows}, brute(texts, items)
-    assert len(found) == len(rows) and found <= expected
-    assert {p for p in expected if p[1] != 0} == {p for p in found if p[1] != 0}  # the 9-token item may be missed once changed
+    assert len(found) == len(rows) and found == expected
     assert len(found) > 45
     kept = decontamination.keep_uncontaminated(documents(spark, texts), benchmark)
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in found} and len(kept.columns) == 8
@@ -54,6 +54,12 @@ def test_empty_tables(spark):
     assert decontamination.contaminated(documents(spark, [text(1, 20)]), items.limit(0)).count() == 0
 
 
+def test_masks_leave_out_every_allowed_change():
+    for n, changes in {8: 1, 9: 1, 10: 2, 11: 2, 12: 2}.items():
+        for changed in itertools.combinations(range(n), changes):
+            assert any(not set(changed) & set(mask) for mask in decontamination.masks(n))
+
+
 def test_short_items_and_scripts_without_spaces(spark):
     items = ["Who wrote Emma?", "水は何度で沸騰しますか", "น้ำเดือดที่กี่องศา", "中国的首都是哪一座城市呢请回答"]
     texts = ["He asked: who wrote Emma", "who wrote it, Emma", *(f"前{t}後" for t in items[1:]), "中国的首都"]
