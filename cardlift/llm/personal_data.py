@@ -5,7 +5,7 @@ term can give such an entity away even where the entity itself is removed. How m
 it tells is measured over the corpus: the pointwise mutual information of term and
 entity, as a share of the entity's information content. Every word of a text that
 holds the entity is measured, and those that tell at least ``DISCLOSURE`` of it are
-reported and generalised too.
+reported and generalised too, in every text: they name the entity without it as well.
 """
 
 from __future__ import annotations
@@ -89,6 +89,11 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def _words() -> Column:
+    """A row for each different word of a text outside its identifiers."""
+    return F.explode(F.array_distinct(F.split(_blanked(F.col("text"), F.col("direct")), _NO_WORD))).alias("term")
+
+
 def _count_texts(rows: DataFrame, by: list[str], name: str) -> DataFrame:
     """In how many different texts each group stands, from one row for each document and group.
 
@@ -116,25 +121,24 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     texts = texts.withColumn("copied", _filter(keys.where("copies > 1"), "text_key"))
     entities = texts.where(F.size("direct") > 0).select("text_key", "copied", "text", "direct", F.explode(F.array_distinct("direct.value")).alias("entity"))
     n_entity = keep(_count_texts(entities, ["entity"], "n_entity").where((F.col("n_entity") >= LEAST_TEXTS) & (F.col("n_entity") < n)))
-    words = F.explode(F.array_distinct(F.split(_blanked(F.col("text"), F.col("direct")), _NO_WORD))).alias("term")
-    pairs = entities.where(_filter(n_entity, "entity")).select("text_key", "copied", "entity", words).where(F.col("term").rlike(r"\p{L}"))
+    pairs = entities.where(_filter(n_entity, "entity")).select("text_key", "copied", "entity", _words()).where(F.col("term").rlike(r"\p{L}"))
     together = keep(_count_texts(pairs, ["entity", "term"], "n_both").where(F.col("n_both") >= LEAST_TEXTS))
-    n_term = _count_texts(texts.select("text_key", "copied", words).where(_filter(together.select("term").distinct(), "term")), ["term"], "n_term")
+    n_term = _count_texts(texts.select("text_key", "copied", _words()).where(_filter(together.select("term").distinct(), "term")), ["term"], "n_term")
     told = F.log2(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
     return together.join(n_term, "term").join(n_entity, "entity").where(told >= DISCLOSURE * F.log2(n / F.col("n_entity"))).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with spans: the identifiers, and the terms that reveal one in the same text.
+    """All columns of ``docs`` with spans: the identifiers, and the terms that reveal one, wherever they stand.
 
     A span has start and end in code points (end exclusive), kind and value; spans
     are ordered by start, then kind. Only the column text is read, and a column
     already named spans is replaced. A null text has no spans; repeated rows stay.
     """
     texts = docs.select("text").where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text", identifiers(F.col("text")).alias("direct"))
-    telling = keep(revealing_terms(texts))
-    held = texts.select("text_key", F.explode("direct.value").alias("entity")).distinct()
-    terms = held.join(telling, "entity").groupBy(F.col("text_key").alias("terms_of")).agg(F.collect_set("term").alias("revealing"))
+    telling = keep(revealing_terms(texts).select("term").distinct())
+    held = texts.select("text_key", _words()).where(_filter(telling, "term"))
+    terms = held.join(telling, "term").groupBy(F.col("text_key").alias("terms_of")).agg(F.collect_set("term").alias("revealing"))
     joined = docs.drop("spans").join(terms, F.xxhash64("text") == F.col("terms_of"), "left").withColumn("spans", F.coalesce(identifiers(F.col("text")), F.array().cast(SPANS)))
     found = _matches(_blanked(F.col("text"), F.col("spans")), _WORD, "term", F.col("revealing"))
     return joined.withColumn("spans", F.when(F.col("revealing").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", found)))).drop("terms_of", "revealing")

@@ -65,7 +65,9 @@ def test_revealing_terms_and_sanitizing(spark):
 
 def test_terms_far_from_the_entity(spark):
     # Made-up name and address, many words apart, and the name again later in the text.
-    texts = [f"Zanthor, {text(i, 50)} z@x.org {text(i + 50, 50)} so Zanthor." for i in range(4)] + [text(i, 60) for i in range(100, 180)]
+    texts = [f"Zanthor, {text(i, 50)} z@x.org {text(i + 50, 50)} so Zanthor." for i in range(12)] + [text(i, 60) for i in range(100, 180)]
+    texts += [f"{text(i, 50)} {text(i + 50, 50)}" for i in range(12)]  # the other words stand without the address too
+    texts.append(f"{text(200, 20)} (Zanthor) {text(201, 20)}")  # without the address
     clean = {r.doc_id: r.text for r in personal_data.sanitize(documents(spark, texts, clash=False)).collect()}
     for i, t in enumerate(texts):
         assert clean[i] == t.replace("Zanthor", "[TERM]").replace("z@x.org", "[EMAIL]").replace(" so ", " [TERM] ")
