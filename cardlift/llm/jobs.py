@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import decontamination, html_text, language_id, personal_data, piece_codec, repeats, simhash, sketches, token_files, url_filter
+from cardlift.llm import decontamination, html_text, language_id, personal_data, piece_codec, repeats, simhash, sketches, source_divergence, token_files, url_filter, vector_codes
 from cardlift.llm.storage import read_table
 from cardlift.session import shared_dir
 
@@ -98,3 +98,16 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = html_text.extract(pages, html_text.train(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every usable embedding with its error, the error of its label, and a digest of the codebooks."""
+    found, codes = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = F.lit(codes.digest() if codes else None).cast("string")
+    return vector_codes.with_label_errors(found).select("vec_id", digits.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the wording of each document source apart from the other sources of its language."""
+    return source_divergence.divergence(read_table(spark, data_dir, "documents"))
