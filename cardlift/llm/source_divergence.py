@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,14 +28,14 @@ TOP_TERMS = 200
 # A term's share of its group is stated in billionths.
 WHOLE = 1_000_000_000
 # Terms of one perfect hash, and the bytes of perfect hashes that tasks hold at a time.
-SHARD_TERMS = 1 << 16
+SHARD_TERMS = 1 << 13
 # A term's number is its shard followed by its slot in this many bits.
 SLOT_BITS = 32
 BROADCAST_BYTES = 64 << 20
 # Counters that a task holds before it hands them on.
 MOST_COUNTERS = 1 << 22
 # Cells of the table of sources and terms that is compared in one step.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 17
 
 # Terms are runs of A-Z, a-z and characters beyond ASCII; only A-Z are lower-cased.
 _TERM_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in bytes(range(256)).lower())
@@ -78,65 +79,83 @@ def _key_hashes(keys: list[bytes]) -> np.ndarray:
 
 
 def hashed_terms(terms: DataFrame, shards: int) -> DataFrame:
-    """One row for each shard: the levels of its perfect hash, and its keys in the order of their slots."""
+    """One row for each language and shard: the levels of its perfect hash, and its terms in the order of their slots."""
 
     def build(table: pa.Table) -> pa.Table:
-        keys = np.array([f"{lang}\n{term}".encode() for lang, term in zip(table["lang"].to_pylist(), table["term"].to_pylist())], dtype=object)
-        hashes = _key_hashes(keys)
+        keys = table["term"].combine_chunks()
+        hashes = _key_hashes(keys.cast(pa.binary()).to_pylist())
         levels = perfect_hash.build(hashes)
-        ordered = keys[np.argsort(perfect_hash.slots(levels, hashes))]
-        return pa.table({"shard": table["shard"][:1], "levels": pa.array([[x.tobytes() for x in levels]], pa.list_(pa.binary())), "keys": pa.array([list(ordered)], pa.list_(pa.binary()))})
+        ordered = keys.take(pa.array(np.argsort(perfect_hash.slots(levels, hashes))))
+        return pa.table({"lang": table["lang"][:1], "shard": table["shard"][:1], "levels": pa.array([[x.tobytes() for x in levels]], pa.list_(pa.binary())), "terms": pa.array([ordered.to_pylist()], pa.list_(pa.string()))})
 
-    dealt = terms.withColumn("shard", _shard(F.encode(F.concat_ws("\n", "lang", "term"), "UTF-8"), shards))
-    return dealt.groupBy("shard").applyInArrow(build, "shard int, levels array<binary>, keys array<binary>")
+    dealt = terms.withColumn("shard", (F.crc32(F.encode("term", "UTF-8")) % shards).cast("int"))
+    return dealt.groupBy("lang", "shard").applyInArrow(build, "lang string, shard int, levels array<binary>, terms array<string>")
 
 
-def _shard(key: Column, shards: int) -> Column:
-    return F.pmod(F.crc32(key), F.lit(shards)).cast("int")
+class HeldTerms:
+    """The perfect hashes of one language that a task holds, side by side in one run of counters."""
+
+    def __init__(self):
+        self.size, self.parts = 0, {}
+
+    def add(self, shard: int, levels: list[bytes], terms: list[str]) -> None:
+        self.parts[shard] = (self.size, [np.frombuffer(x, "<u8") for x in levels], pa.array(terms, pa.string()).cast(pa.binary()))
+        self.size += len(terms)
+
+    def places(self, terms: list[bytes], shards: int) -> dict[bytes, int]:
+        """The counter of every term; terms that the hashes were not made for get one behind the last."""
+        out = np.full(len(terms), self.size, dtype=np.int64)
+        hashes, shard = _key_hashes(terms), np.fromiter(map(crc32, terms), dtype=np.int64, count=len(terms)) % shards
+        listed = pa.array(terms, pa.binary())
+        for number, (start, levels, stored) in self.parts.items():
+            own = np.flatnonzero(shard == number)
+            slots = perfect_hash.slots(levels, hashes[own])
+            own, slots = own[slots >= 0], slots[slots >= 0]
+            same = pc.equal(stored.take(pa.array(slots)), listed.take(pa.array(own))).to_numpy(zero_copy_only=False)
+            out[own[same]] = start + slots[same]
+        return dict(zip(terms, out.tolist()))
 
 
 def recount(docs: DataFrame, hashed: DataFrame, shards: int) -> DataFrame:
-    """(lang, source, slot, n) for every frequent term that occurs in a group; slot numbers run over all shards."""
-    spark = docs.sparkSession
-    held = {r.shard: ([np.frombuffer(x, "<u8") for x in r["levels"]], pa.array(r["keys"], pa.binary())) for r in hashed.toLocalIterator()}
-    sent = spark.sparkContext.broadcast(held)
+    """(lang, source, shard, slot, n) for every hashed term that occurs in a group."""
+    held: dict[str, HeldTerms] = defaultdict(HeldTerms)
+    for r in hashed.toLocalIterator():
+        held[r.lang].add(r.shard, r.levels, r.terms)
+    sent = docs.sparkSession.sparkContext.broadcast(dict(held))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dense: dict[tuple[str, str, int], np.ndarray] = {}
+        dense: dict[tuple[str, str], np.ndarray] = {}
         for batch in batches:
-            found: dict[tuple[str, str], Counter] = defaultdict(Counter)
+            found: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
             for lang, source, text in _columns(batch):
-                found[lang, source].update(terms_of(text))
-            for (lang, source), counts in found.items():
-                add(dense, lang, source, counts)
-                if sum(map(len, dense.values())) > MOST_COUNTERS:
-                    yield from rows(dense)
-                    dense.clear()
+                if lang in sent.value:
+                    found[lang][source].update(terms_of(text))
+            for lang, groups in found.items():
+                size = sent.value[lang].size
+                place = sent.value[lang].places(list(set().union(*groups.values())), shards)
+                for source, counts in groups.items():
+                    if (lang, source) not in dense:
+                        if dense and sum(map(len, dense.values())) + size > MOST_COUNTERS:
+                            yield from rows(dense)
+                            dense.clear()
+                        dense[lang, source] = np.zeros(size + 1, dtype=np.int64)
+                    # Each term has a counter of its own; the rest share the last one, which is not read.
+                    dense[lang, source][np.fromiter(map(place.__getitem__, counts), np.int64, len(counts))] += np.fromiter(counts.values(), np.int64, len(counts))
         yield from rows(dense)
 
-    def add(dense: dict[tuple[str, str, int], np.ndarray], lang: str, source: str, counts: Counter) -> None:
-        keys = np.array([lang.encode() + b"\n" + t for t in counts], dtype=object)
-        number = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-        shard = np.fromiter((crc32(k) % shards for k in keys), dtype=np.int64, count=len(keys))
-        for s in np.unique(shard):
-            if s not in sent.value:
-                continue
-            levels, stored = sent.value[s]
-            own, n = keys[shard == s], number[shard == s]
-            slots = perfect_hash.slots(levels, _key_hashes(own))
-            own, n, slots = own[slots >= 0], n[slots >= 0], slots[slots >= 0]
-            same = np.array(stored.take(pa.array(slots)).to_pylist(), dtype=object) == own
-            counters = dense.setdefault((lang, source, int(s)), np.zeros(len(stored), dtype=np.int64))
-            counters[slots[same.astype(bool)]] += n[same.astype(bool)]  # a slot has one key, so none comes twice
-
-    def rows(dense: dict[tuple[str, str, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for (lang, source, shard), counters in dense.items():
-            slots = np.flatnonzero(counters)
-            columns = [pa.array([lang] * len(slots), pa.string()), pa.array([source] * len(slots), pa.string()), pa.array((shard << SLOT_BITS) + slots), pa.array(counters[slots])]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "slot", "n"])
-
-    counted = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, slot long, n long")
-    return counted.groupBy("lang", "source", "slot").agg(F.sum("n").alias("n"))
+    def rows(dense: dict[tuple[str, str], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), counters in dense.items():
+            for shard, (start, _, stored) in sent.value[lang].parts.items():
+                own = counters[start : start + len(stored)]
+                slots = np.flatnonzero(own)
+                cells = pa.StructArray.from_arrays([pa.array(slots.astype(np.int32)), pa.array(own[slots])], names=["slot", "n"])
+                packed = pa.ListArray.from_arrays(pa.array([0, len(slots)], pa.int32()), cells)
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([source]), pa.array([shard], pa.int32()), packed], names=["lang", "source", "shard", "cells"])
+
+    packed = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, shard int, cells array<struct<slot: int, n: long>>")
+    # Counters travel packed; a source that holds much of the corpus is still spread over its shards.
+    counted = packed.repartition("lang", "source", "shard").select("lang", "source", "shard", F.inline("cells"))
+    return counted.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n"))
 
 
 def term_counts(docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,15 +164,15 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame
     Tasks hold at most about ``BROADCAST_BYTES`` of perfect hashes; a larger set of
     terms is counted part by part, each in a pass of its own over the documents.
     """
-    size = terms.agg(F.count(F.lit(1)), F.sum(F.octet_length("term") + F.octet_length("lang") + 16)).first()
-    shards = max(1, -(-size[0] // SHARD_TERMS))
-    passes = min(shards, -(-(size[1] or 1) // BROADCAST_BYTES))
+    sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("term") + 16).alias("bytes"))
+    most, size = sizes.agg(F.max("n"), F.sum("bytes")).first()
+    shards = -(-(most or 1) // SHARD_TERMS)
+    passes = min(shards, -(-(size or 1) // BROADCAST_BYTES))
     hashed = keep(hashed_terms(terms, shards))
     counts = reduce(DataFrame.union, (recount(docs, hashed.where(F.col("shard") % passes == k), shards) for k in range(passes)))
-    keys = hashed.select("shard", F.posexplode("keys").alias("place", "key")).withColumn("key", F.decode("key", "UTF-8"))
-    slot = F.shiftleft(F.col("shard").cast("long"), SLOT_BITS) + F.col("place")
-    lang, term = F.expr("substring(key, 1, length(key) - length(substring_index(key, '\n', -1)) - 1)"), F.substring_index("key", "\n", -1)
-    return keep(counts), keep(keys.select(lang.alias("lang"), slot.alias("slot"), term.alias("term")))
+    slot = (F.shiftleft(F.col("shard").cast("long"), SLOT_BITS) + F.col("slot")).alias("slot")
+    names = hashed.select("lang", "shard", F.posexplode("terms").alias("slot", "term"))
+    return keep(counts.select("lang", "source", slot, "n")), keep(names.select("lang", slot, "term"))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -223,8 +242,8 @@ def divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TER
     pairs = groups.select("lang", "source").join(others, "lang").where("source != item").join(_pair_sums(shares, langs), ["lang", "source", "item"], "left")
 
     usual = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
-    usual = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).join(usual, "lang").select("slot", _share(F.col("n"), F.col("total"), F.col("terms")).alias("usual"))
-    marked = shares.join(usual, "slot").where("share > usual").join(names.select("slot", F.col("term").alias("item")), "slot")
+    usual = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).join(usual, "lang").select("lang", "slot", _share(F.col("n"), F.col("total"), F.col("terms")).alias("usual"))
+    marked = shares.join(usual, ["lang", "slot"]).where("share > usual").join(names.withColumnRenamed("term", "item"), ["lang", "slot"])
 
     first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")).withColumn("rank", F.row_number().over(first))
