@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.llm import decontamination, html_text, language_id, personal_data, piece_codec, repeats, simhash, sketches, source_divergence, token_files, url_filter, vector_codes
+from cardlift.llm import decontamination, html_text, language_id, personal_data, piece_codec, repeats, set_join, simhash, sketches, source_divergence, token_files, url_filter, vector_codes
 from cardlift.llm.storage import read_table
 from cardlift.session import shared_dir
 
@@ -111,3 +111,8 @@ def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets the wording of each document source apart from the other sources of its language."""
     return source_divergence.divergence(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and group of alike shingle sets of every document."""
+    return set_join.similar_groups(read_table(spark, data_dir, "documents"))
