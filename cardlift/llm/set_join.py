@@ -13,6 +13,7 @@ sets of a value are still in different groups after that are the rest compared.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cardlift.llm import bit_arrays
 from cardlift.llm.components import connected_components
-from cardlift.llm.storage import keep
+from cardlift.llm.storage import keep, remove_own
 from cardlift.llm.word_hashes import mix, shingle_hashes, word_hashes
+from cardlift.session import shared_dir
 
 SHINGLE_WORDS = 5
 # Sets are alike if 100 * shared >= PERCENT * all of their shingles.
@@ -88,6 +90,16 @@ def looked_up(hashes: np.ndarray, levels: np.ndarray, percent: int = PERCENT) ->
     return np.concatenate(values)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as differences, all lowest bytes first, so that the shuffle compresses them well."""
+    return np.diff(values, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def frequent_shingles(docs: DataFrame, n_docs: int, width: int = SHINGLE_WORDS, rare: int = RARE_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, int]:
     """Shingles in more than ``rare`` documents: leading bits, sorted, their levels, and the number of bits dropped.
 
@@ -104,11 +116,11 @@ def frequent_shingles(docs: DataFrame, n_docs: int, width: int = SHINGLE_WORDS,
             edges = np.searchsorted(leading, np.arange((1 << parts) + 1))
             short = (found >> np.uint64(32 - parts)).astype("<u4")
             own = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array([short[edges[p] : edges[p + 1]].tobytes() for p in own], pa.binary())], names=["part", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array([_packed(short[edges[p] : edges[p + 1]]) for p in own], pa.binary())], names=["part", "shingles"])
 
     def count(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        values, n = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), "<u4"), return_counts=True)
+        values, n = np.unique(np.concatenate([_unpacked(x) for x in table["shingles"].to_pylist()]), return_counts=True)
         often = n > rare
         return pa.table({"leading": (part << 32) + values[often].astype(np.int64), "level": np.log2(n[often]).astype(np.int32)})
 
@@ -140,8 +152,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["key", "shingles"])
 
     # The filter keeps the texts of documents without a pair out of the shuffle.
-    some = docs.where(bit_arrays.holds(words, F.col("doc_id"), power, FILTER_SEEDS)).select("doc_id", "text").mapInArrow(hashed, "key long, shingles array<long>")
-    sets = keep(some.join(ids, "key", "left_semi"))
+    sets = docs.where(bit_arrays.holds(words, F.col("doc_id"), power, FILTER_SEEDS)).select("doc_id", "text").mapInArrow(hashed, "key long, shingles array<long>")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
@@ -190,11 +201,15 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values).view(np.int64)), ids, pa.array(np.repeat(sizes, counts))], names=["value", "doc_id", "n"])
 
-    rows = keep(docs.where("doc_id IS NOT NULL").mapInArrow(look_up, "value long, doc_id long, n long"))
-    hubs = rows.groupBy("value").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.max("doc_id").alias("last")).where("hub.doc_id != last")
-    met = rows.join(keep(hubs.select("value", "hub")), "value").join(copies, "doc_id", "left_anti")
-    met = keep(met.select("value", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")))
-    to_hub = keep(met.where(_similar_sizes(F.col("n"), F.col("hub_n"), percent)).where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
+    folder = f"{shared_dir(docs.sparkSession)}/cardlift-values/{uuid.uuid4().hex}"
+    docs.where("doc_id IS NOT NULL").mapInArrow(look_up, "value long, doc_id long, n long").write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    hubs = rows.groupBy("value").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
+    met = keep(rows.join(keep(hubs.select("value", "hub")), "value").join(copies, "doc_id", "left_anti").select("value", "doc_id", "n", "hub"))
+    remove_own(docs.sparkSession, folder)
+    sizes = measured.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"))
+    to_hub = met.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "n").distinct().join(sizes, "a")
+    to_hub = keep(to_hub.where(_similar_sizes(F.col("n"), F.col("n_a"), percent)).select("a", "b"))
     links = keep(_alike(to_hub, docs, width, percent))
 
     groups = connected_components(links).toDF("doc_id", "component")
