@@ -184,32 +184,34 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _pair_sums(shares: DataFrame, langs: DataFrame) -> DataFrame:
+def _pair_sums(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value): the distance of two sources summed over all terms of their language.
 
     The table of sources and terms is compared block by block, each block with a
-    bounded number of cells.
+    bounded number of cells. A block lists the share of every term that a source
+    uses and, without a slot, the share that the source gives to any other term.
     """
-    blocks = F.ceil(F.col("terms") * F.size("groups") / BLOCK_CELLS)
-    cells = shares.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("slot"), blocks))
-    packed = cells.groupBy("lang", "block").agg(F.collect_list(F.struct("source", "slot", "share")).alias("cells"))
+    used = shares.select("lang", F.pmod(F.xxhash64("slot"), "blocks").alias("block"), "source", "slot", "share")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    unseen = groups.where("terms > 0").select("lang", every.alias("block"), "source", F.lit(None).cast("long").alias("slot"), _share(F.lit(0), F.col("total"), F.col("terms")).alias("share"))
+    packed = used.union(unseen).groupBy("lang", "block").agg(F.collect_list(F.struct("source", "slot", "share")).alias("cells"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                groups, found = batch.column(1)[row].values, batch.column(2)[row].values
-                names = groups.field("source").to_pylist()
-                place = {name: i for i, name in enumerate(names)}
-                slots, column = np.unique(found.field("slot").to_numpy(), return_inverse=True)
-                table = np.repeat(groups.field("unseen").to_numpy()[:, None], len(slots), axis=1)
-                table[[place[s] for s in found.field("source").to_pylist()], column] = found.field("share").to_numpy()
-                for i, name in enumerate(names):
+            for lang, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
+                cells = pa.RecordBatch.from_struct_array(cells.values)
+                other = cells.filter(pc.is_null(cells["slot"]))
+                cells = cells.filter(pc.is_valid(cells["slot"]))
+                names = other["source"]
+                slots, column = np.unique(cells["slot"].to_numpy(), return_inverse=True)
+                table = np.repeat(other["share"].to_numpy()[:, None], len(slots), axis=1)
+                table[pc.index_in(cells["source"], names).to_numpy(), column] = cells["share"].to_numpy()
+                for i, name in enumerate(names.to_pylist()):
                     sums = ((table[i] - table) ** 2 // table).sum(axis=1)
-                    columns = [pa.array([x] * len(names), pa.string()) for x in (batch.column(0)[row].as_py(), name)]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(sums)], names=["lang", "source", "item", "value"])
+                    columns = [pa.array([x] * len(names), pa.string()) for x in (lang, name)]
+                    yield pa.RecordBatch.from_arrays([*columns, names, pa.array(sums)], names=["lang", "source", "item", "value"])
 
-    together = packed.join(langs, "lang").select("lang", "groups", "cells")
-    sums = together.mapInArrow(compare, "lang string, source string, item string, value long")
+    sums = packed.select("lang", "cells").mapInArrow(compare, "lang string, source string, item string, value long")
     return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
@@ -230,16 +232,18 @@ def divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TER
     counts, names = term_counts(docs, terms)
     sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    found = docs.select("lang", "source").distinct()
+    blocks = F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS).alias("blocks")
     groups = keep(
-        docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+        found.join(totals, ["lang", "source"], "left").join(found.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")), "lang").join(sizes, "lang", "left")
         .withColumns({"total": F.coalesce("total", F.lit(0)), "terms": F.coalesce("terms", F.lit(0))})
+        .select("lang", "source", "total", "terms", blocks)
     )
-    shares = keep(counts.join(groups, ["lang", "source"]).select("lang", "source", "slot", _share(F.col("n"), F.col("total"), F.col("terms")).alias("share")))
+    share = _share(F.col("n"), F.col("total"), F.col("terms")).alias("share")
+    shares = keep(counts.join(groups, ["lang", "source"]).select("lang", "source", "slot", share, "blocks"))
 
-    unseen = F.struct("source", _share(F.lit(0), F.col("total"), F.col("terms")).alias("unseen"))
-    langs = keep(groups.where("terms > 0").groupBy("lang").agg(F.first("terms").alias("terms"), F.sort_array(F.collect_list(unseen)).alias("groups")))
     others = groups.select("lang", F.col("source").alias("item"))
-    pairs = groups.select("lang", "source").join(others, "lang").where("source != item").join(_pair_sums(shares, langs), ["lang", "source", "item"], "left")
+    pairs = groups.select("lang", "source").join(others, "lang").where("source != item").join(_pair_sums(shares, groups), ["lang", "source", "item"], "left")
 
     usual = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
     usual = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).join(usual, "lang").select("lang", "slot", _share(F.col("n"), F.col("total"), F.col("terms")).alias("usual"))
