@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlift.operators import cohorts
+from cardlift.operators import cohorts, model
+from cardlift.operators import features as feat
 from cardlift.operators.range_join import range_join
 from cardlift.plans.context import Run
 from cardlift.plans.evaluation import METRICS, member_panel
+from cardlift.session import ensure_checkpoint_dir
 
 
 def _group(name: str) -> Column:
@@ -129,3 +131,86 @@ def pilot_change_by_transaction_type(spark: SparkSession, data_dir: str) -> Data
         change(cohorts.TREATED).alias("treated_change"), change(cohorts.CONTROL).alias("control_change")
     )
     return changes.withColumn("difference", F.col("treated_change") - F.col("control_change"))
+
+
+def _weighted_members(run: Run) -> DataFrame | None:
+    """Cohort members with an index date: features at that date, changes of each metric, and weight.
+
+    Treated members weigh 1, control members p / (1 - p) for their predicted probability p
+    of being treated. Without members of both groups there is nothing to predict: None.
+    """
+    ensure_checkpoint_dir(run.spark)
+    members = run.cohort().where("index_date IS NOT NULL").select("cliente_id", "cohort_group", F.col("index_date").alias("reference_date"))
+    activity = feat.transaction_features(members, run.transactions, ["cliente_id"])
+    known = feat.add_customer_features(activity, run.customers).withColumn("target", _group(cohorts.TREATED).cast("int")).checkpoint()
+    if known.agg(F.count_distinct("target")).first()[0] < 2:
+        return None
+    scored = model.predict(model.fit_propensity(known).pipeline, known, out="p")
+    weight = F.when(F.col("target") == 1, 1.0).otherwise(F.col("p") / (1 - F.col("p")))
+    changes = _member_changes(run).select("cliente_id", *[F.col(m).alias(f"change_{m}") for m in METRICS])
+    return scored.withColumn("weight", weight).join(changes, "cliente_id").checkpoint()
+
+
+def weighted_pilot_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric, the treated change against a control group weighted to resemble the treated in all model inputs.
+
+    ``effective_controls`` is the number of equally weighted members that would be as
+    informative as the weighted control group; a small one means that few members carry it.
+    """
+    run = Run(spark, data_dir)
+    members = _weighted_members(run)
+    treated, control, w = F.col("target") == 1, F.col("target") == 0, F.col("weight")
+    if members is None:
+        counts = run.cohort().where("index_date IS NOT NULL").agg(F.count_if(_group(cohorts.TREATED)).alias("treated_members"), F.count_if(_group(cohorts.CONTROL)).alias("control_members"))
+        names = ["effective_controls", "treated_change", "control_change", "effect", "std_error"]
+        return _row_per_metric(counts, lambda m: [F.col("treated_members"), F.col("control_members"), *[F.lit(None).cast("double").alias(n) for n in names]])
+    means = members.agg(
+        F.count_if(treated).alias("treated_members"), F.count_if(control).alias("control_members"),
+        F.sum(F.when(control, w)).alias("sum_w"), F.sum(F.when(control, w * w)).alias("sum_w2"),
+        *[F.avg(F.when(treated, F.col(f"change_{m}"))).alias(f"treated_{m}") for m in METRICS],
+        *[(F.sum(F.when(control, w * F.col(f"change_{m}"))) / F.sum(F.when(control, w))).alias(f"control_{m}") for m in METRICS],
+    ).first().asDict()
+    spread = [F.when(control, w * w).otherwise(F.lit(1.0)) * (F.col(f"change_{m}") - F.when(control, F.lit(means[f"control_{m}"])).otherwise(F.lit(means[f"treated_{m}"]))) ** 2 for m in METRICS]
+    sums = members.agg(*[F.sum(F.when(group, s)).alias(f"{name}_{m}") for m, s in zip(METRICS, spread) for name, group in (("a", treated), ("b", control))])
+
+    def columns(m: str) -> list[Column]:
+        error = F.sqrt(F.col(f"a_{m}") / F.lit(float(means["treated_members"]) ** 2) + F.col(f"b_{m}") / F.lit(means["sum_w"] ** 2))
+        return [
+            F.lit(means["treated_members"]).alias("treated_members"), F.lit(means["control_members"]).alias("control_members"),
+            F.lit(means["sum_w"] ** 2 / means["sum_w2"]).alias("effective_controls"),
+            F.lit(means[f"treated_{m}"]).alias("treated_change"), F.lit(means[f"control_{m}"]).alias("control_change"),
+            F.lit(means[f"treated_{m}"] - means[f"control_{m}"]).alias("effect"), error.alias("std_error"),
+        ]
+
+    return _row_per_metric(sums, columns)
+
+
+def pilot_weighting_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised difference of treated and control in each model input, before and after weighting.
+
+    A category counts as one input per level. Differences are in units of the pooled
+    standard deviation before weighting; missing values are left out, and an input that
+    does not vary has a difference of 0. Without members of both groups there are no rows.
+    """
+    members = _weighted_members(Run(spark, data_dir))
+    if members is None:
+        return spark.createDataFrame([], "input string, treated_mean double, control_mean double, weighted_control_mean double, difference double, weighted_difference double")
+    levels = {f: [r[0] for r in members.select(f).where(F.col(f).isNotNull()).distinct().orderBy(f).collect()] for f in feat.CATEGORICAL_FEATURES}  # a category's few levels
+    inputs = [(f, F.col(f).cast("double")) for f in feat.NUMERIC_FEATURES]
+    inputs += [(f"{f}_{v}", F.coalesce(F.col(f) == v, F.lit(False)).cast("double")) for f, values in levels.items() for v in values]
+    entries = [F.struct(F.lit(name).alias("input"), value.alias("value")) for name, value in inputs]
+    long = members.select("target", "weight", F.explode(F.array(*entries)).alias("_e")).select("target", "weight", "_e.*").where("value IS NOT NULL")
+    treated, control = F.when(F.col("target") == 1, F.col("value")), F.when(F.col("target") == 0, F.col("value"))
+    found = long.groupBy("input").agg(
+        F.avg(treated).alias("treated_mean"), F.avg(control).alias("control_mean"),
+        F.try_divide(F.sum(control * F.col("weight")), F.sum(F.when(F.col("target") == 0, F.col("weight")))).alias("weighted_control_mean"),
+        F.sqrt((F.var_samp(treated) + F.var_samp(control)) / 2).alias("_scale"),
+    )
+
+    def difference(other: str) -> Column:
+        return F.when(F.col("_scale") == 0, 0.0).otherwise((F.col("treated_mean") - F.col(other)) / F.col("_scale"))
+
+    return found.select(
+        "input", "treated_mean", "control_mean", "weighted_control_mean",
+        difference("control_mean").alias("difference"), difference("weighted_control_mean").alias("weighted_difference"),
+    )

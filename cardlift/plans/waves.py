@@ -9,9 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlift.functions.time import month_start
+from cardlift.functions.time import month_start, whole_days_between
 from cardlift.operators import features as feat
-from cardlift.operators import metrics, model, split, stats
+from cardlift.operators import metrics, model, split, stats, survival
 from cardlift.plans.context import Run
 from cardlift.plans.targeting import (
     FEATURE_WINDOW,
@@ -206,3 +206,19 @@ def randomized_wave_assignment(spark: SparkSession, data_dir: str, control_share
 
     published = publish_layer_once(spark, write, output_dir(spark, data_dir, "waves", key))
     return spark.read.parquet(f"{published}/wave_assignment")
+
+
+def activation_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of physical cards activated by each day after issue, open cards counted as long as they were observed.
+
+    Observation ends with the last complete month of transactions; without one there are
+    no rows. Cards activated before their issue are left out.
+    """
+    end = scoring_snapshot_readiness(spark, data_dir).where("is_complete").agg(F.unix_micros(F.max("snapshot_date").cast("timestamp"))).first()[0]
+    until = F.timestamp_micros(F.lit(end).cast("long"))
+    issued, activated = F.col("fecha_emision"), F.col("fecha_activacion")
+    cards = Run(spark, data_dir).physical_cards().where((issued < until) & ~F.coalesce(activated < issued, F.lit(False)))
+    happened = F.coalesce(activated < until, F.lit(False))
+    days = cards.select(happened.alias("happened"), whole_days_between(F.when(happened, activated).otherwise(until), issued).alias("day"))
+    curve = survival.event_share_by_day(days)
+    return curve.select("day", "at_risk", F.col("events").alias("activated"), F.col("share").alias("activated_share"))

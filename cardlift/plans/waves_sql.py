@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cardlift.plans.evaluation_sql import days
 from cardlift.plans.targeting_sql import with_targeting
 
 READINESS = """
@@ -66,3 +67,16 @@ binned AS (
   FROM long_features JOIN cuts USING (feature)
   {' '.join(f"UNION ALL SELECT '{p}', '{f}', {f} FROM {t}" for p, t in (('training', 'training_features'), ('candidates', 'candidate_features')) for f in ('ciudad', 'canal_adquisicion'))})
 """)
+
+ACTIVATION_TIME_CURVE_SQL = with_targeting("""
+SELECT day, at_risk, activated, 1 - product(1 - activated / at_risk::DOUBLE) OVER (ORDER BY day) AS activated_share
+FROM (SELECT d.day, count(*) FILTER (WHERE o.day >= d.day) AS at_risk, count(*) FILTER (WHERE o.day = d.day AND o.happened) AS activated
+      FROM (SELECT DISTINCT day FROM observed WHERE happened) d, observed o GROUP BY d.day) s
+""", ctes=READINESS + f""",
+ended AS (SELECT max(snapshot_date)::TIMESTAMP AS t FROM readiness WHERE is_complete),
+observed AS (
+  SELECT coalesce(fecha_activacion < t, false) AS happened,
+         {days("CASE WHEN fecha_activacion < t THEN fecha_activacion ELSE t END", "fecha_emision")} AS day
+  FROM clean_cards, ended
+  WHERE tipo = 'fisica' AND fecha_emision < t AND NOT coalesce(fecha_activacion < fecha_emision, false))
+""")
