@@ -20,6 +20,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,13 +77,14 @@ def _sql_string(v: str) -> str:
 
 
 def preprocessing_sql(numeric: list[NumericStats], fills: dict[str, str | None]) -> str:
-    """The fitted imputation and scaling as one SQL projection with literal statistics."""
+    """The fitted imputation and scaling as one SQL projection with literal statistics.
+
+    An input without any training value tells nothing and is 0 for every row.
+    """
     cols = []
     for s in numeric:
-        fill = "CAST(NULL AS DOUBLE)" if s.fill_value is None else repr(float(s.fill_value))
-        mean = "CAST(NULL AS DOUBLE)" if s.mean is None else repr(float(s.mean))
-        scale = "CAST(NULL AS DOUBLE)" if s.scale is None else repr(float(s.scale))
-        cols.append(f"(coalesce(CAST({s.feature} AS DOUBLE), {fill}) - {mean}) / {scale} AS {s.feature}__scaled")
+        scaled = "0.0D" if s.fill_value is None else f"(coalesce(CAST({s.feature} AS DOUBLE), {float(s.fill_value)!r}) - {float(s.mean)!r}) / {float(s.scale)!r}"
+        cols.append(f"{scaled} AS {s.feature}__scaled")
     for f, v in fills.items():
         fill = "CAST(NULL AS STRING)" if v is None else _sql_string(v)
         cols.append(f"coalesce({f}, {fill}) AS {f}__filled")
@@ -161,3 +164,30 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "priority_score") ->
     """Probability of class 1 for each row, with the input columns."""
     scored = model.transform(df)
     return scored.withColumn(out, F.col("score")).select(*df.columns, out)
+
+
+def tree_challengers(seed: int = 42) -> dict[str, RandomForestClassifier | GBTClassifier]:
+    """Tree models that may take the place of the logistic stage, by name."""
+    shared = {"featuresCol": "features", "labelCol": "target", "minInstancesPerNode": 20, "seed": seed}
+    return {
+        "random_forest": RandomForestClassifier(numTrees=100, maxDepth=6, **shared),
+        "boosted_trees": GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, **shared),
+    }
+
+
+def fit_trees(train: DataFrame, trees: RandomForestClassifier | GBTClassifier, key: str) -> PipelineModel:
+    """The propensity model's preprocessing with a tree model behind it.
+
+    Trees draw their rows at random by position, so rows are first put in a fixed order by
+    ``key``: the same rows then give the same trees, however they were partitioned.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = train.withColumn("target", F.col("target").cast("double")).repartition(parts, key).sortWithinPartitions(key, *[c for c in train.columns if c != key]).checkpoint(eager=True)
+    stages = build_pipeline(fit_numeric_stats(train), fit_category_fill(train)).getStages()[:-1]
+    return Pipeline(stages=[*stages, trees]).fit(train)
+
+
+def predict_trees(model: PipelineModel, df: DataFrame, out: str = "priority_score") -> DataFrame:
+    """Probability of class 1 for each row, with the input columns."""
+    return model.transform(df).withColumn(out, vector_to_array("probability")[1]).select(*df.columns, out)

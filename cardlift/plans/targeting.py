@@ -229,11 +229,11 @@ def _rules_digest() -> str:
     return hashlib.sha1(src.encode("utf-8")).hexdigest()[:12]
 
 
-def _published(spark: SparkSession, data_dir: str) -> str:
-    """Folder of all targeting runs over the present version of the input."""
+def published_base(spark: SparkSession, data_dir: str, kind: str = "gold") -> str:
+    """Folder of all runs of one kind over the present version of the input."""
     silver = silver_snapshot(spark, data_dir)
     inputs = "|".join([_rules_digest(), *map(silver.version, ("holders", "transactions"))])
-    return output_dir(spark, data_dir, "gold", hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:20])
+    return output_dir(spark, data_dir, kind, hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:20])
 
 
 def run_targeting(spark: SparkSession, data_dir: str, gold_dir: str, scoring_date: str = SCORING_DATE) -> DataFrame:
@@ -270,12 +270,12 @@ def targeting_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str) -> str:
-    return publish_run(spark, lambda folder: run_targeting(spark, data_dir, folder), _published(spark, data_dir))
+    return publish_run(spark, lambda folder: run_targeting(spark, data_dir, folder), published_base(spark, data_dir))
 
 
 def published_run(spark: SparkSession, data_dir: str) -> str:
     """The newest run over the present input; one is made where there is none."""
-    return latest_run(spark, _published(spark, data_dir)) or _publish(spark, data_dir)
+    return latest_run(spark, published_base(spark, data_dir)) or _publish(spark, data_dir)
 
 
 def saved_model_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from cardlift.sources.layers import publish_layer_once, write_layer
 
 # Issues before this time train the model in out_of_time_validation, later ones test it.
 VALIDATION_SPLIT = "2026-05-01 00:00:00"
+# What a scorer is judged by, with its type.
+JUDGED = {"auc": "double", "top_rows": "long", "top_positive_rate": "double", "top_lift": "double"}
 # Share that stands in for an empty bin in the stability index, whose logarithm needs one.
 EMPTY_BIN_SHARE = 0.0001
 
@@ -141,12 +144,11 @@ def _judged(scored: DataFrame, scorer: str, score: str) -> DataFrame:
     return stats.merge_rows([auc, top], ["scorer"])
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, split_time: str = VALIDATION_SPLIT) -> DataFrame:
-    """Fit the model on early card issues and judge it on later ones, beside the transaction count.
+def _validate(spark: SparkSession, data_dir: str, split_time: str, untrained: dict, fits: dict) -> DataFrame:
+    """Judge scorers on card issues from ``split_time`` on, one row each.
 
-    Training rows are those whose label was known at ``split_time``; test rows were issued
-    from then on. Where the training rows lack a class there is no model to judge, and its
-    figures are null.
+    ``untrained`` maps a scorer to a column of the rows, ``fits`` to a function that fits
+    on the training rows and scores the test rows as 'score'.
     """
     ensure_checkpoint_dir(spark)
     rows = training_feature_table(spark, data_dir).checkpoint()
@@ -155,20 +157,41 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, split_time: str =
     test = rows.where(F.col("reference_date") >= at)
     sizes = train.agg(F.count(F.lit(1)), F.count_distinct("target")).first()
     tested = test.agg(F.count(F.lit(1)), F.count_if(F.col("target") == 1)).first()
-    judged = [_judged(test, "tx_count", "tx_count")]
-    if sizes[1] == 2:
-        scored = model.predict(model.fit_propensity(train).pipeline, test, out="score").checkpoint()
-        judged.append(_judged(scored, "model", "score"))
-    else:
-        judged.append(spark.range(1).select(F.lit("model").alias("scorer")))
-    both = judged[0].unionByName(judged[1], allowMissingColumns=True)
+    judged = [_judged(test, scorer, column) for scorer, column in untrained.items()]
+    for scorer, fit in fits.items():
+        if sizes[1] == 2:
+            judged.append(_judged(fit(train, test).checkpoint(), scorer, "score"))
+        else:
+            judged.append(spark.range(1).select(F.lit(scorer).alias("scorer"), *[F.lit(None).cast(t).alias(c) for c, t in JUDGED.items()]))
     counts = {"train_rows": sizes[0], "test_rows": tested[0], "test_positives": tested[1]}
-    return both.select(
-        "scorer", *[F.lit(n).cast("long").alias(name) for name, n in counts.items()],
-        "auc", "top_rows", "top_positive_rate", "top_lift",
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), judged).select(
+        "scorer", *[F.lit(n).cast("long").alias(name) for name, n in counts.items()], *JUDGED
     )
 
 
+def _logistic(train: DataFrame, test: DataFrame) -> DataFrame:
+    return model.predict(model.fit_propensity(train).pipeline, test, out="score")
+
+
+def out_of_time_validation(spark: SparkSession, data_dir: str, split_time: str = VALIDATION_SPLIT) -> DataFrame:
+    """Fit the model on early card issues and judge it on later ones, beside the transaction count.
+
+    Training rows are those whose label was known at ``split_time``; test rows were issued
+    from then on. Where the training rows lack a class there is no model to judge, and its
+    figures are null.
+    """
+    return _validate(spark, data_dir, split_time, {"tx_count": "tx_count"}, {"model": _logistic})
+
+
+def challenger_model_comparison(spark: SparkSession, data_dir: str, split_time: str = VALIDATION_SPLIT, seed: int = 42) -> DataFrame:
+    """The logistic model and two tree models, fitted on the same early card issues and judged on the same later ones."""
+    trees = {
+        name: lambda train, test, t=t: model.predict_trees(model.fit_trees(train, t, "tarjeta_id"), test, out="score")
+        for name, t in model.tree_challengers(seed).items()
+    }
+    return _validate(spark, data_dir, split_time, {}, {"logistic": _logistic, **trees})
+
+
 def ranking_budget_cuts(
     spark: SparkSession, data_dir: str, shares: tuple[float, ...] = (0.1, 0.3), lowest_deciles: tuple[int, ...] = (10, 9)
 ) -> DataFrame:
