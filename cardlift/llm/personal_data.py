@@ -76,16 +76,20 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(email, numbers, phone))
 
 
+def _no_pieces() -> Column:
+    """Start of cutting a text into pieces, which are joined once: many spans then don't copy a long text each time."""
+    return F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+
 def _blanked(text: Column, spans: Column) -> Column:
     """The text with blanks in place of the spans, so that all other places stay."""
 
     def blank(state, span):
         kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         blanks = F.repeat(F.lit(" "), span["end"] - F.greatest(span["start"], state["at"]))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, blanks).alias("out"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.array_append(state["out"], F.concat(kept, blanks)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, blank, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))
+    rest = F.aggregate(spans, _no_pieces(), blank, lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
@@ -110,22 +114,32 @@ def _filter(keys: DataFrame, column: str) -> Column:
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
-    """(entity, term): the terms that tell too much about an entity in the same texts.
+    """(term): the terms that tell too much about an entity in the same texts.
 
     ``texts`` has text_key, text and direct, the text's identifiers. Copies of a text
     count once. An entity in fewer than ``LEAST_TEXTS`` texts can't have a term
     that often beside it, and one in every text has no information to give away.
+    Entities that stand in exactly the same texts, such as the addresses of one list,
+    have the same terms and are measured as one.
     """
     keys = texts.groupBy("text_key").agg(F.count("*").alias("copies"))
     n = keys.agg(F.count("*").cast("double")).scalar()
+    entities = keep(texts.where(F.size("direct") > 0).select("text_key", F.explode(F.array_distinct("direct.value")).alias("entity")).distinct())
+    same_texts = F.xxhash64(F.count("*"), F.sum(F.col("text_key").cast("decimal(20,0)")), F.bit_xor(F.xxhash64("text_key", F.lit(1)))).alias("texts_id")
+    groups = entities.groupBy("entity").agg(F.count("*").alias("n_entity"), same_texts).where((F.col("n_entity") >= LEAST_TEXTS) & (F.col("n_entity") < n))
+    held = keep(entities.join(groups, "entity").select("text_key", "texts_id", "n_entity").distinct())
+
+    words = keep(texts.where(F.size("direct") > 0).where(_filter(held.select("text_key").distinct(), "text_key")).select("text_key", _words()).where(F.col("term").rlike(r"\p{L}")).distinct())
+    # A term in more texts than this tells less than DISCLOSURE of the entity, however often both meet.
+    most = F.pow("n_entity", F.lit(DISCLOSURE)) * F.pow(n, F.lit(1 - DISCLOSURE)) * (1 + 1e-9)
+    seen = words.groupBy("term").agg(F.count("*").alias("n_seen")).where(F.col("n_seen") >= LEAST_TEXTS)
+    pairs = words.join(seen, "term").join(held, "text_key").where(F.col("n_seen") <= most)
+    together = keep(pairs.groupBy("texts_id", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS))
+
     texts = texts.withColumn("copied", _filter(keys.where("copies > 1"), "text_key"))
-    entities = texts.where(F.size("direct") > 0).select("text_key", "copied", "text", "direct", F.explode(F.array_distinct("direct.value")).alias("entity"))
-    n_entity = keep(_count_texts(entities, ["entity"], "n_entity").where((F.col("n_entity") >= LEAST_TEXTS) & (F.col("n_entity") < n)))
-    pairs = entities.where(_filter(n_entity, "entity")).select("text_key", "copied", "entity", _words()).where(F.col("term").rlike(r"\p{L}"))
-    together = keep(_count_texts(pairs, ["entity", "term"], "n_both").where(F.col("n_both") >= LEAST_TEXTS))
     n_term = _count_texts(texts.select("text_key", "copied", _words()).where(_filter(together.select("term").distinct(), "term")), ["term"], "n_term")
     told = F.log2(n * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    return together.join(n_term, "term").join(n_entity, "entity").where(told >= DISCLOSURE * F.log2(n / F.col("n_entity"))).select("entity", "term")
+    return together.join(n_term, "term").where(told >= DISCLOSURE * F.log2(n / F.col("n_entity"))).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -136,12 +150,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     already named spans is replaced. A null text has no spans; repeated rows stay.
     """
     texts = docs.select("text").where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text", identifiers(F.col("text")).alias("direct"))
-    telling = keep(revealing_terms(texts).select("term").distinct())
+    telling = keep(revealing_terms(texts))
     held = texts.select("text_key", _words()).where(_filter(telling, "term"))
     terms = held.join(telling, "term").groupBy(F.col("text_key").alias("terms_of")).agg(F.collect_set("term").alias("revealing"))
-    joined = docs.drop("spans").join(terms, F.xxhash64("text") == F.col("terms_of"), "left").withColumn("spans", F.coalesce(identifiers(F.col("text")), F.array().cast(SPANS)))
-    found = _matches(_blanked(F.col("text"), F.col("spans")), _WORD, "term", F.col("revealing"))
-    return joined.withColumn("spans", F.when(F.col("revealing").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", found)))).drop("terms_of", "revealing")
+    own = [name + "_" * max(map(len, docs.columns)) for name in terms.columns]  # longer than any column of docs
+    terms = terms.toDF(*own)
+    joined = docs.drop("spans").join(terms, F.xxhash64("text") == F.col(own[0]), "left").withColumn("spans", F.coalesce(identifiers(F.col("text")), F.array().cast(SPANS)))
+    found = _matches(_blanked(F.col("text"), F.col("spans")), _WORD, "term", F.col(own[1]))
+    return joined.withColumn("spans", F.when(F.col(own[1]).isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", found)))).drop(*own)
 
 
 def listed(spans: Column) -> Column:
@@ -157,11 +173,10 @@ def sanitize(docs: DataFrame) -> DataFrame:
     text, rest = F.col("text"), 2**31 - 1
 
     def cut(state, span):
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], kept).otherwise(state["out"]).alias("out"))
+        kept = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], F.array_append(state["out"], kept)).otherwise(state["out"]).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.lit(rest))))
+    clean = F.aggregate("spans", _no_pieces(), cut, lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.lit(rest))))
     found = find_personal_data(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

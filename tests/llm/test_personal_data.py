@@ -3,8 +3,10 @@
 All addresses and numbers are made up for the tests.
 """
 
+import math
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -76,3 +78,50 @@ def test_terms_far_from_the_entity(spark):
 def test_an_entity_in_every_text_gives_nothing_away(spark):
     texts = [f"{text(i, 5)} Zanthor z@x.org" for i in range(4)]  # made-up name and address
     assert all(s == brute(texts[i]) for i, s in spans_of(personal_data.find_personal_data(documents(spark, texts))).items())
+
+
+def brute_revealing(texts: list[str]) -> set[str]:
+    """Terms whose pointwise mutual information with an entity reaches the threshold, counted text by text."""
+    held = []
+    for t in set(texts):
+        spans = [tuple(map(int, x.split(":")[1:])) for x in brute(t).split(",") if x]
+        blank = "".join(" " if any(a <= i < b for a, b in spans) else c for i, c in enumerate(t))
+        held.append(({t[a:b] for a, b in spans}, {w for w in re.findall(r"\w+", blank) if re.search(r"[^\W\d_]", w)}))
+    n, found = len(held), set()
+    for entity in set().union(*(e for e, _ in held)):
+        having = [w for e, w in held if entity in e]
+        for term in set().union(*having):
+            both, alone = sum(term in w for w in having), sum(term in w for _, w in held)
+            if 3 <= both and len(having) < n and math.log2(n * both / (alone * len(having))) >= 0.9 * math.log2(n / len(having)):
+                found.add(term)
+    return found
+
+
+def revealing(spark, texts: list[str]) -> set[str]:
+    df = documents(spark, texts).select(F.xxhash64("text").alias("text_key"), "text", personal_data.identifiers(F.col("text")).alias("direct"))
+    return {r.term for r in personal_data.revealing_terms(df).collect()}
+
+
+def test_revealing_terms_equal_counting(spark):
+    rng = random.Random(4)
+    names, addresses = text(1, 60).split(), [f"u{i}@x.org" for i in range(12)]  # made up
+    texts = [" ".join([*rng.sample(names[: rng.choice([8, 60])], 6), *rng.sample(addresses, rng.randrange(3))]) for _ in range(120)]
+    texts += [f"{t} {rng.choice(names)}" for t in texts[:40]] + texts[:10]
+    for i in range(12):
+        texts += [f"Only{i} {rng.choice(names)} {addresses[i]} {k}" for k in range(rng.randrange(5))]
+    expected = brute_revealing(texts)
+    assert revealing(spark, texts) == expected and len(expected) > 3
+
+
+def test_long_lists_of_addresses(spark):
+    listing = " ".join(f"m{i}@list.org" for i in range(5000))  # made-up addresses
+    texts = [f"{text(i, 30)} Directory {listing} {text(i + 9, 300)}" for i in range(3)] + [text(i, 60) for i in range(100, 130)]
+    started = time.monotonic()
+    rows = personal_data.sanitize(documents(spark, texts, clash=False)).collect()
+    assert time.monotonic() - started < 300  # pairing every address with every word would take far longer
+    assert all("@" not in r.text and "[TERM]" in r.text for r in rows if r.doc_id < 3)
+
+
+def test_columns_with_names_used_inside(spark):
+    df = spark.createDataFrame([(1, "a@b.org", "x", "y", "z")], "doc_id long, text string, revealing string, terms_of string, term string")
+    assert tuple(personal_data.sanitize(df).first()) == (1, "[EMAIL]", "x", "y", "z")
