@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pages of the corpus that the labeller learns from.
+# Pages of the corpus that the labeller learns from, and how many consecutive blocks of one it sees at a time.
 SAMPLE_PAGES = 300
+BLOCKS_TOGETHER = 60
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 16
 STEPS, BATCH = 500, 24
 PAGES_TOGETHER = 128
@@ -44,8 +45,9 @@ OTHERS = (
 )
 PARTS = ("h1", "h2", "p", "p", "p", "p", "li", "blockquote", "td", "div")
 
+# Quotes hold a value only right behind an equals sign; elsewhere they are ordinary characters.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(UNSEEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(UNSEEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>", re.S | re.I
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -219,8 +221,11 @@ def _is_article(path: tuple[str, ...]) -> bool:
 
 
 def _examples(pages: list[list[tuple[tuple[str, ...], str]]], rng: random.Random) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
-    """Batches of labelled pages: half as they are, half with their texts in other layouts."""
-    pages = [p[:60] for p in pages if any(_is_article(path) for path, _ in p)]
+    """Batches of labelled pages: half as they are, half with their texts in other layouts.
+
+    Of a long page each draw takes a run of blocks from anywhere in it.
+    """
+    pages = [p for p in pages if any(_is_article(path) for path, _ in p)]
     shown = [t for p in pages for path, t in p if _is_article(path)] or ["An article has sentences, and they go on for a while.", "A title"]
     other = [t for p in pages for path, t in p if not _is_article(path)] or ["Menu", "All rights reserved."]
     body = ("<html>", "<body>")
@@ -246,17 +251,22 @@ def _examples(pages: list[list[tuple[tuple[str, ...], str]]], rng: random.Random
         batch = []
         for _ in range(BATCH):
             if pages and rng.random() < 0.5:
-                batch.append([(path, text, int(_is_article(path))) for path, text in rng.choice(pages)])
+                page = rng.choice(pages)
+                start = rng.randint(0, max(0, len(page) - BLOCKS_TOGETHER))
+                batch.append([(path, text, int(_is_article(path))) for path, text in page[start : start + BLOCKS_TOGETHER]])
             else:
                 batch.append(made())
         yield [_features([(path, text) for path, text, _ in p]) for p in batch], [np.array([y for *_, y in p], dtype=np.float32) for p in batch]
 
 
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Labeller:
-    """A labeller trained on at most ``sample`` pages, chosen evenly by a hash of their url."""
-    rows = pages.where("html IS NOT NULL").select("url", "html").orderBy(F.xxhash64("url"), "url", F.length("html")).limit(sample).collect()
+    """A labeller trained on at most ``sample`` whole pages, chosen evenly by a hash of page_id and url."""
+    keyed = pages.where("html IS NOT NULL").withColumn("sample_key", F.xxhash64("page_id", "url"))
+    # The keys are chosen first, so that only the chosen pages leave their tasks.
+    keys = [r.sample_key for r in keyed.select("sample_key").distinct().orderBy("sample_key").limit(sample).collect()]
+    chosen = keyed.where(F.col("sample_key").isin(keys)).groupBy("sample_key").agg(F.min("html").alias("html"))
     labeller = Labeller()
-    labeller.fit(_examples([blocks(r.html[:200_000]) for r in rows], random.Random(1)))
+    labeller.fit(_examples([blocks(r.html) for r in chosen.orderBy("sample_key").collect()], random.Random(1)))
     return labeller
 
 

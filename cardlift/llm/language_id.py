@@ -30,7 +30,12 @@ GROUP_BYTES = 1 << 21
 _SYMBOL = np.zeros(256, dtype=np.uint32)
 _SYMBOL[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + np.arange(128) % 32
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERLIKE = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a character of a Unicode letter category; numerals like ² or Ⅷ are none."""
+    return any(any(map(str.isalpha, run[0])) for run in _LETTERLIKE.finditer(text))
 
 
 def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +167,7 @@ def identify(docs: DataFrame, model: CodeLengths) -> DataFrame:
             part = texts[start:end]
             bits = known.lengths(part) if known.langs else np.zeros((len(part), 1))
             chance = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-            lettered = [bool(known.langs and _LETTER.search(t)) for t in part]
+            lettered = [bool(known.langs) and has_letter(t) for t in part]
             langs += [known.langs[b] if ok else UNDETERMINED for b, ok in zip(bits.argmin(axis=1), lettered)]
             scores += [float(c) if ok else 0.0 for c, ok in zip(chance, lettered)]
         return langs, scores

@@ -21,6 +21,16 @@ def test_blocks():
     assert found[2][0] == ("<p>", "x", "y") and html_text.blocks("") == []
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<p title=it's>Hello</p><p>It's</p>", ["Hello", "It's"]),
+    ('<p class="a"">Hello', ["Hello"]),
+    ('<p title="a > b" class=x>One</p><p title = \'"\'>Two', ["One", "Two"]),
+    ("<p a=>One</p><p =\"x>Two", ["One", "Two"]),
+])
+def test_quotes_in_tags(html, texts):
+    assert [t for _, t in html_text.blocks(html)] == texts
+
+
 def test_gradients():
     model = html_text.Labeller(seed=3)
     rng = np.random.default_rng(0)

@@ -78,3 +78,8 @@ def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(0, "some text", None), (1, None, None), (2, "12 !", None), (3, "é", None)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {0, 3} and kept.columns == docs.columns
+
+
+def test_numerals_are_no_letters():
+    assert not any(map(language_id.has_letter, ["", "\u00b2 \u00bd", "\u2460 \u2167 12_3"]))
+    assert all(map(language_id.has_letter, ["a", "\u00b2\u00e9", "\u0939", "12 \u6587"]))
