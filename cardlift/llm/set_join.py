@@ -14,7 +14,7 @@ sets of a value are still in different groups after that are the rest compared.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ RARE_DOCUMENTS = 8
 MOST_FREQUENT = 1 << 20
 # Shingles that one task counts at a time.
 COUNTED_TOGETHER = 1 << 24
+# 64-bit words of the parities that rule out pairs before their sets are compared.
+SKETCH_WORDS = 16
 FILTER_SEEDS = [11, 12, 13, 14]
 
 
@@ -139,25 +141,59 @@ def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose shingle sets are alike."""
-    pairs = keep(pairs)
-    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+def _sets_of(ids: DataFrame, docs: DataFrame, width: int, schema: str, columns: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """What ``columns`` makes of the shingle sets of the documents in ``ids`` (column key), and perhaps of a few others."""
     power = min(27, max(10, (8 * ids.count()).bit_length()))
     words = bit_arrays.build(ids, power, FILTER_SEEDS)
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["key", "shingles"])
+            made = columns(list(shingle_sets(batch.column(1), width)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["key", *(c.split()[0] for c in schema.split(", "))])
+
+    # The filter keeps the texts of other documents out of the shuffle.
+    some = docs.where(bit_arrays.holds(words, F.col("doc_id"), power, FILTER_SEEDS)).select("doc_id", "text")
+    return some.mapInArrow(hashed, f"key long, {schema}")
 
-    # The filter keeps the texts of documents without a pair out of the shuffle.
-    sets = docs.where(bit_arrays.holds(words, F.col("doc_id"), power, FILTER_SEEDS)).select("doc_id", "text").mapInArrow(hashed, "key long, shingles array<long>")
+
+def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose shingle sets are alike."""
+    pairs = keep(pairs)
+    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    sets = _sets_of(ids, docs, width, "shingles array<long>", lambda found: [pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))])
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether the number of its shingles at each of 64 * ``SKETCH_WORDS`` places is odd, as 64-bit words.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    places = 64 * SKETCH_WORDS
+    odd = [np.bincount((s % np.uint64(places)).astype(np.int64), minlength=places) & 1 for s in sets]
+    return np.packbits(np.array(odd, dtype=np.uint8).reshape(-1, places), axis=1, bitorder="little").view("<i8")
+
+
+def _still_possible(open_sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a value and may be alike, judged by size and by parities.
+
+    Both tests are part of the join's condition, so that a large group of sets that
+    are not alike gives no rows.
+    """
+    words = [f"w{i}" for i in range(SKETCH_WORDS)]
+    ids = keep(open_sets.select(F.col("doc_id").alias("key")).distinct())
+    sketches = _sets_of(ids, docs, width, ", ".join(f"{w} long" for w in words), lambda found: [pa.array(column) for column in parities(found).T])
+    rows = keep(open_sets.join(sketches.withColumnRenamed("key", "doc_id"), "doc_id").select("value", "doc_id", "n", "component", *words))
+    others = rows.toDF("value", *(f"other_{c}" for c in rows.columns[1:]))
+    differ = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"other_{w}"))) for w in words), F.lit(0))
+    total = F.col("n") + F.col("other_n")
+    may_be_alike = _similar_sizes(F.col("n"), F.col("other_n"), percent) & ((total - differ) * (100 + percent) >= total * 2 * percent)
+    pairs = rows.join(others, "value").where((F.col("component") < F.col("other_component")) & may_be_alike)
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, rare: int = RARE_DOCUMENTS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -216,8 +252,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     grouped = keep(met.join(groups, "doc_id", "left").select("value", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
     still_open = keep(grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("value"))
     rest = keep(grouped.join(still_open, "value"))
-    pairs = rest.toDF("value", "a", "n_a", "group_a").join(rest.toDF("value", "b", "n_b", "group_b"), "value").where("group_a < group_b")
-    pairs = pairs.where(_similar_sizes(F.col("n_a"), F.col("n_b"), percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = _still_possible(rest, docs, width, percent)
     links = links.union(_alike(pairs.join(to_hub, ["a", "b"], "left_anti"), docs, width, percent))
 
     groups = connected_components(links).toDF("first_id", "component_id")

@@ -62,3 +62,13 @@ def test_empty_table_and_null_ids(spark):
     assert set_join.similar_groups(documents(spark, [])).count() == 0
     df = spark.createDataFrame([(None, "a b c"), (3, "A b c"), (None, "other"), (4, None)], "doc_id long, text string")
     assert sorted(map(str, (tuple(r) for r in set_join.similar_groups(df).collect()))) == ["(3, 1, 3)", "(4, 0, 4)", "(None, 1, 3)", "(None, 1, None)"]
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2**63, 4000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 50, 900, 3000)]
+    found = set_join.parities(sets)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count((found[i] ^ found[j]).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
