@@ -14,14 +14,14 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlift.plans import effects, evaluation, medallion, profiling, silver, targeting, waves
+from cardlift.plans import effects, evaluation, medallion, profiling, schedule, silver, targeting, waves
 from cardlift.streaming import transactions
 
 
 def jobs() -> dict:
     """Every public (spark, data_dir) job of the library, by name."""
     found = {}
-    for module in (silver, evaluation, effects, targeting, waves, profiling, medallion, transactions):
+    for module in (silver, evaluation, effects, targeting, waves, schedule, profiling, medallion, transactions):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
