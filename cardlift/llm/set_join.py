@@ -37,7 +37,7 @@ MOST_FREQUENT = 1 << 20
 # Shingles that one task counts at a time.
 COUNTED_TOGETHER = 1 << 24
 # 64-bit words of the parities that rule out pairs before their sets are compared.
-SKETCH_WORDS = 16
+SKETCH_WORDS = 8
 FILTER_SEEDS = [11, 12, 13, 14]
 
 
