@@ -7,12 +7,14 @@ import math
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlift.functions.time import month_start, whole_days_between
 from cardlift.operators import features as feat
-from cardlift.operators import metrics, model, split, stats, survival
+from cardlift.operators import metrics, model, resampling, split, stats, survival
+from cardlift.operators.ranking import global_row_number, quantile_bin
 from cardlift.plans.context import Run
 from cardlift.plans.targeting import (
     FEATURE_WINDOW,
@@ -144,17 +146,22 @@ def _judged(scored: DataFrame, scorer: str, score: str) -> DataFrame:
     return stats.merge_rows([auc, top], ["scorer"])
 
 
+def _early_and_late(spark: SparkSession, data_dir: str, split_time: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows whose label was known at ``split_time``, and those of cards issued from then on."""
+    ensure_checkpoint_dir(spark)
+    rows = training_feature_table(spark, data_dir).checkpoint()
+    at = F.lit(split_time).cast("timestamp")
+    known = F.col("reference_date") + F.expr(f"INTERVAL {LABEL_WINDOW + 1} DAYS") <= at
+    return rows.where(known), rows.where(F.col("reference_date") >= at)
+
+
 def _validate(spark: SparkSession, data_dir: str, split_time: str, untrained: dict, fits: dict) -> DataFrame:
     """Judge scorers on card issues from ``split_time`` on, one row each.
 
     ``untrained`` maps a scorer to a column of the rows, ``fits`` to a function that fits
     on the training rows and scores the test rows as 'score'.
     """
-    ensure_checkpoint_dir(spark)
-    rows = training_feature_table(spark, data_dir).checkpoint()
-    at = F.lit(split_time).cast("timestamp")
-    train = rows.where(F.col("reference_date") + F.expr(f"INTERVAL {LABEL_WINDOW + 1} DAYS") <= at)
-    test = rows.where(F.col("reference_date") >= at)
+    train, test = _early_and_late(spark, data_dir, split_time)
     sizes = train.agg(F.count(F.lit(1)), F.count_distinct("target")).first()
     tested = test.agg(F.count(F.lit(1)), F.count_if(F.col("target") == 1)).first()
     judged = [_judged(test, scorer, column) for scorer, column in untrained.items()]
@@ -183,6 +190,38 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, split_time: str =
     return _validate(spark, data_dir, split_time, {"tx_count": "tx_count"}, {"model": _logistic})
 
 
+def model_advantage_interval(
+    spark: SparkSession, data_dir: str, split_time: str = VALIDATION_SPLIT, draws: int = 1000, seed: int = 42
+) -> DataFrame:
+    """How far the model beats the transaction count on later card issues, with a 95% interval.
+
+    The interval comes from ``draws`` tables of redrawn test customers, each with all its
+    rows; the model and the best decile of each scorer stay as they are. Draws in which a
+    figure is undefined are left out.
+    """
+    train, test = _early_and_late(spark, data_dir, split_time)
+    undefined = np.full(draws + 1, np.nan)
+
+    def quality(scored: DataFrame, score: str) -> tuple[np.ndarray, np.ndarray]:
+        ranked, n = global_row_number(scored, [F.col(c) for c in (score, "cliente_id", "tarjeta_id")], out="_rank")
+        marked = ranked.withColumn("_top", quantile_bin(F.col("_rank"), n) == 10)
+        return resampling.redrawn_quality(marked, score, "target", "cliente_id", "_top", draws, seed)
+
+    baseline = quality(test, "tx_count")
+    trainable = train.agg(F.count_distinct("target")).first()[0] == 2
+    fitted = quality(_logistic(train, test), "score") if trainable else (undefined, undefined)
+    rows = []
+    for metric, ours, theirs in zip(("auc", "top_positive_rate"), fitted, baseline):
+        advantage = ours - theirs
+        defined = advantage[1:][~np.isnan(advantage[1:])]
+        interval = np.quantile(defined, [0.025, 0.975]) if len(defined) and not np.isnan(advantage[0]) else [np.nan, np.nan]
+        figures = [float(v) for v in (ours[0], theirs[0], advantage[0], *interval)]
+        rows.append((metric, *[None if math.isnan(v) else v for v in figures]))
+    return spark.createDataFrame(
+        rows, "metric string, model_value double, baseline_value double, advantage double, low double, high double"
+    )
+
+
 def challenger_model_comparison(spark: SparkSession, data_dir: str, split_time: str = VALIDATION_SPLIT, seed: int = 42) -> DataFrame:
     """The logistic model and two tree models, fitted on the same early card issues and judged on the same later ones."""
     trees = {
