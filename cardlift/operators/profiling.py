@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -62,18 +62,13 @@ def count_duplicates(per_row: DataFrame, table: str) -> DataFrame:
     return per_row.agg(copies.alias("duplicate_rows")).select(F.lit(table).alias("table_name"), "duplicate_rows")
 
 
-def key_audit(df: DataFrame, table: str, key: str, distinct_rows: DataFrame | None = None) -> DataFrame:
+def key_audit(per_row: DataFrame, table: str, key: str) -> DataFrame:
     """Rows, distinct keys, and rows sharing a key, before and after removing repeated rows.
 
-    Rows per key value are counted on the raw rows and on the distinct rows
-    and joined on the key (null keys form one group), so one aggregate yields
-    both audits. ``distinct_rows`` may pass the table's distinct rows when
-    already computed.
+    ``per_row`` is that of rows_per_distinct_row, so one aggregate by key counts both the
+    raw rows and the distinct ones. Null keys form one group.
     """
-    dedup = distinct_rows if distinct_rows is not None else df.distinct()
-    raw_n = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    dedup_n = dedup.groupBy(F.col(key).alias("_k2")).agg(F.count(F.lit(1)).alias("_m"))
-    per_key = raw_n.join(dedup_n, raw_n["_k"].eqNullSafe(dedup_n["_k2"]), "left")
+    per_key = per_row.groupBy(F.col(key).alias("_k")).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_m"))
     return per_key.agg(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("key_column"),
@@ -94,5 +89,11 @@ def child_key_counts(child: DataFrame, child_col: str, parent: DataFrame, parent
     return per_key.join(matched, "key_value", "left").withColumn("has_parent", F.coalesce("_has_parent", F.lit(False))).drop("_has_parent")
 
 
+def column_values(df: DataFrame, table: str, values: dict[str, Column]) -> DataFrame:
+    """(table_name, column_name, raw_value): one row per row and entry of ``values``, all in one pass."""
+    entries = [F.struct(F.lit(name).alias("column_name"), value.alias("raw_value")) for name, value in values.items()]
+    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*entries)).alias("_v")).select("table_name", "_v.*")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

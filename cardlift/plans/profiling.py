@@ -74,10 +74,7 @@ def duplicate_row_counts(spark: SparkSession, data_dir: str, run: Run | None = N
 def key_audit(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Primary key audit of each raw table before and after removing repeated rows."""
     run = run or Run(spark, data_dir)
-    raw = run.raw
-    return prof.union_all(
-        [prof.key_audit(raw[t], t, RAW_KEYS[t], distinct_rows=_row_copies(run, t).drop("_n")) for t in RAW_TABLES]
-    )
+    return prof.union_all([prof.key_audit(_row_copies(run, t), t, RAW_KEYS[t]) for t in RAW_TABLES])
 
 
 def _row_copies(run: Run, table: str) -> DataFrame:
@@ -167,17 +164,28 @@ def conflicting_customer_records(spark: SparkSession, data_dir: str, run: Run |
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in order]).select(*rows.columns)
 
 
+def _by_table(columns: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """The column names of each table, for reports that read a table once for all of them."""
+    found: dict[str, list[str]] = {}
+    for table, column in columns:
+        found.setdefault(table, []).append(column)
+    return found
+
+
+def _spellings(run: Run) -> DataFrame:
+    """Rows per table, category column and raw spelling; one shared aggregate over one scan of each table."""
+    return run.reuse("spellings", lambda: prof.union_all([
+        prof.column_values(run.raw[t], t, {c: F.col(c) for c in columns}) for t, columns in _by_table(CATEGORY_COLUMNS).items()
+    ]).groupBy("table_name", "column_name", F.col("raw_value").alias("original_value")).agg(F.count(F.lit(1)).alias("rows")))
+
+
 def category_cardinality(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Distinct raw spellings before and after stripping outer whitespace and lower-casing."""
-    raw = (run or Run(spark, data_dir)).raw
-    parts = []
-    for t, c in CATEGORY_COLUMNS:
-        parts.append(
-            raw[t].agg(
-                F.count_distinct(F.col(c)).alias("original_unique"), F.count_distinct(strip_lower(F.col(c))).alias("normalized_unique")
-            ).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "original_unique", "normalized_unique")
-        )
-    return prof.union_all(parts)
+    found = _spellings(run or Run(spark, data_dir)).groupBy("table_name", "column_name").agg(
+        F.count("original_value").alias("original_unique"), F.count_distinct(strip_lower("original_value")).alias("normalized_unique")
+    )
+    listed = spark.createDataFrame(CATEGORY_COLUMNS, "table_name string, column_name string")
+    return listed.join(found, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def _failures(run: Run) -> DataFrame:
@@ -186,15 +194,11 @@ def _failures(run: Run) -> DataFrame:
 
 
 def _failing_values(run: Run) -> DataFrame:
-    raw = run.raw
-    parts = []
-    for cols, test in ((DATE_COLUMNS, is_plain_date_text), (AMOUNT_COLUMNS, is_plain_amount)):
-        for t, c in cols:
-            v = F.col(c)
-            parts.append(
-                raw[t].where(v.isNotNull() & ~test(v)).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), v.alias("raw_value"))
-            )
-    return prof.union_all(parts)
+    tests = {column: test for columns, test in ((DATE_COLUMNS, is_plain_date_text), (AMOUNT_COLUMNS, is_plain_amount)) for column in columns}
+    return prof.union_all([
+        prof.column_values(run.raw[t], t, {c: F.when(~tests[t, c](F.col(c)), F.col(c)) for c in columns})
+        for t, columns in _by_table(DATE_COLUMNS + AMOUNT_COLUMNS).items()
+    ]).where("raw_value IS NOT NULL")
 
 
 def castability_audit(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -232,18 +236,8 @@ def silver_value_frequencies(spark: SparkSession, data_dir: str, run: Run | None
 
 def category_variant_map(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Raw spellings with their stripped lower-case form and counts."""
-    raw = (run or Run(spark, data_dir)).raw
-    parts = []
-    for t, c in CATEGORY_COLUMNS:
-        freq = raw[t].groupBy(F.col(c).alias("original_value")).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            freq.select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "original_value",
-                F.coalesce(strip_lower(F.col("original_value")), F.lit("<null>")).alias("normalized_value"),
-                F.col("rows").cast("long"),
-            )
-        )
-    return prof.union_all(parts)
+    normalized = F.coalesce(strip_lower("original_value"), F.lit("<null>")).alias("normalized_value")
+    return _spellings(run or Run(spark, data_dir)).select("table_name", "column_name", "original_value", normalized, "rows")
 
 
 def amount_distribution(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
