@@ -11,20 +11,26 @@ the whole item.
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlift.llm import bit_arrays
+from cardlift.llm.storage import keep
 
 MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
 WINDOW = 13
 LEAST_SHARE = 0.8
-# log2 of the bits of the filter that keeps most of the corpus out of the join: 512 KB.
-FILTER_POWER = 22
+# The filter that keeps most of the corpus out of the join has 16 or more bits for each key,
+# which lets at most one other key in 16 pass. Its size stays between 512 KB and 32 MB, given
+# as log2 of its bits; beyond 16 million keys more pass, and the join still decides alone.
+BITS_PER_KEY = 16
+FILTER_POWERS = (22, 28)
 FILTER_SEEDS = [1]
+# Documents are removed for items of at least so many tokens: a shorter one may be a mere name.
+LEAST_REMOVING_TOKENS = 4
 
 
 # Scripts that put no spaces between words, and a quick test for texts that may have them.
@@ -33,9 +39,9 @@ _MAY_BE_UNSPACED = r"[\u0E00-\u1FFF\u2E80-\x{10FFFF}]"
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased runs of letters and digits; single characters in scripts without spaces between words."""
+    """Lower-cased runs of letters, their marks and digits; single characters in scripts without spaces between words."""
     apart = F.when(text.rlike(_MAY_BE_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
-    return F.array_remove(F.split(F.lower(apart), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(apart), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def masks(length: int) -> list[tuple[int, ...]]:
@@ -101,11 +107,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         own = F.when(needed == n, F.when(F.col("place") == 0, F.array(*seeds[n]))).otherwise(own)
     item_around, item_before = _around(F.col("place"))
     items = items.select("item_id", item_around.alias("item_tokens"), item_before.alias("item_before"), needed.alias("needed"), F.explode(own).alias("key")).where("key IS NOT NULL")
-    known = bit_arrays.build(items.select("key").distinct(), FILTER_POWER, FILTER_SEEDS)
+    keys = keep(items.select("key").distinct())
+    power = min(max(FILTER_POWERS[0], ceil(log2(BITS_PER_KEY * max(1, keys.count())))), FILTER_POWERS[1])
+    known = bit_arrays.build(keys, power, FILTER_SEEDS)
     runs, _ = _seeds(docs.select("doc_id", tokens(F.col("text")).alias("tokens")), ["doc_id"], [*sorted(short), WINDOW])
     runs = runs.select("doc_id", "tokens", "place", F.explode(F.array(*(s for names in seeds.values() for s in names))).alias("key"))
     doc_around, doc_before = _around(F.col("place"))
-    runs = runs.where(F.col("key").isNotNull() & bit_arrays.holds(known, F.col("key"), FILTER_POWER, FILTER_SEEDS)).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), "key")
+    runs = runs.where(F.col("key").isNotNull() & bit_arrays.holds(known, F.col("key"), power, FILTER_SEEDS)).select("doc_id", doc_around.alias("doc_tokens"), doc_before.alias("doc_before"), "key")
     before = F.least("doc_before", "item_before")
     length = F.least(F.size("doc_tokens") - F.col("doc_before"), F.size("item_tokens") - F.col("item_before")) + before
     share = _best_share(F.slice("doc_tokens", F.col("doc_before") - before + 1, length), F.slice("item_tokens", F.col("item_before") - before + 1, length), F.col("needed"))
@@ -113,7 +121,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return hits.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
-def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a benchmark passage, with all columns. Rows without doc_id stay."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
+def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, least_tokens: int = LEAST_REMOVING_TOKENS) -> DataFrame:
+    """The documents without a benchmark passage, with all columns. Rows without doc_id stay.
+
+    Items under ``least_tokens`` tokens remove nothing, because clean documents hold them too.
+    """
+    telling = benchmark.where(F.size(tokens(F.col("text"))) >= least_tokens)
+    found = contaminated(docs, telling).select(F.col("doc_id").alias("found_id")).distinct()
     return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")

@@ -2,7 +2,8 @@
 
 import itertools
 import random
-import re
+
+import regex
 
 from cardlift.llm import decontamination
 from tests.llm.corpus import ODD_TEXTS, documents, text
@@ -10,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, text
 
 def brute(texts: list[str | None], items: list[str | None]) -> set:
     def split(t):
-        return re.findall(r"[^\W_]+", (t or "").lower())
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (t or "").lower())
 
     found = set()
     for d, x in enumerate(map(split, texts)):
@@ -44,7 +45,7 @@ def test_equals_brute_force(spark):
     found, expected = {(r.doc_id, r.item_id) for r in rows}, brute(texts, items)
     assert len(found) == len(rows) and found == expected
     assert len(found) > 45
-    kept = decontamination.keep_uncontaminated(documents(spark, texts), benchmark)
+    kept = decontamination.keep_uncontaminated(documents(spark, texts), benchmark, least_tokens=1)
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in found} and len(kept.columns) == 8
 
 
@@ -66,3 +67,24 @@ def test_short_items_and_scripts_without_spaces(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
     assert found == {(0, 0), (2, 1), (3, 2), (4, 3)}
+
+
+def test_names_are_reported_but_remove_nothing(spark):
+    benchmark = spark.createDataFrame([(0, "Paris"), (1, "What is the capital of France?")], "item_id long, text string")
+    docs = documents(spark, ["A week in Paris with children", "Quiz: what is the capital of France", "Rome"])
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == {(0, 0), (1, 1)}
+    assert {r.doc_id for r in decontamination.keep_uncontaminated(docs, benchmark).collect()} == {0, 2}
+
+
+def test_vowel_signs_tell_words_apart(spark):
+    benchmark = spark.createDataFrame([(0, "की कि का")], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, ["यह की कि का है", "यह का की कि है"]), benchmark)
+    assert {r.doc_id for r in found.collect()} == {0}
+
+
+def test_filter_grows_with_the_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_POWERS", (7, 28))
+    items = [text(i, 40) for i in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents(spark, items), benchmark).collect()}
+    assert {(i, i) for i in range(30)} <= found and found == brute(items, items)
