@@ -55,8 +55,10 @@ def flag_missing_parent(
     )
     matches = df[key] == hits["_parent_key"]
     if key_parts > 1:
-        hits = hits.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(key_parts - 1))))
-        matches = matches & (F.pmod(F.xxhash64(*df.columns), F.lit(key_parts)).cast("int") == hits["_part"])
+        # A cross join, because Spark's size estimate counts its copies but not those of explode:
+        # the copies of a large parent table would be taken for a small one and broadcast.
+        hits = hits.crossJoin(df.sparkSession.range(key_parts).withColumnRenamed("id", "_part"))
+        matches = matches & (F.pmod(F.xxhash64(*df.columns), F.lit(key_parts)) == hits["_part"])
     joined = df.join(hits, matches, "left")
     return joined.withColumn(
         flag, F.col(key).isNotNull() & F.col("_has_parent").isNull()

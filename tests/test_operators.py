@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlift.functions.time import whole_days_between
 from cardlift.operators import metrics, split, stats
+from cardlift.operators.cleaning import flag_missing_parent
 from cardlift.operators.cohorts import holder_summary
 from cardlift.operators.features import labelled_physical_cards, transaction_features
 from cardlift.operators.range_join import latest_prior_gap, range_join
@@ -228,3 +229,17 @@ def test_profile_of_an_empty_table_and_epochs_before_a_line_break(spark):
     assert sorted((r.column_name, r.null_count, r.null_pct, r.distinct_count) for r in rows) == [("a", 0, None, 0), ("b", 0, None, 0)]
     df = spark.createDataFrame([("1777600000\n",), ("1777600000",)], "v string")
     assert [r.t is None for r in df.select(parse_mixed_timestamp("v").alias("t")).collect()] == [True, False]
+
+
+def test_copies_of_a_parent_table_count_in_the_choice_to_broadcast(spark):
+    rows = spark.range(10).select("id", F.col("id").cast("string").alias("k"))
+    parents = spark.range(10000).select(F.col("id").cast("string").alias("k"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Above the parents' own size and below that of their copies.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        flagged = flag_missing_parent(rows, parents, "k", "missing", key_parts=32)
+        assert "BroadcastHashJoin" not in flagged._jdf.queryExecution().sparkPlan().toString()
+        assert flagged.where("NOT missing").count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
