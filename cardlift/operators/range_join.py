@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from cardlift.functions.time import MICROS_PER_DAY, whole_days_between
 
+# A window of two months touches three buckets of this width, so anchors are repeated few
+# times, while the events of one entity over several years still fall into dozens of buckets.
+BUCKET_DAYS = 30
+
 
 def _shift_days(ts: Column, days: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts.cast("timestamp")) + F.lit(days * MICROS_PER_DAY))
@@ -24,6 +28,12 @@ def _bucket(micros: Column, width: int) -> Column:
     return F.floor(micros / F.lit(width)).cast("long")
 
 
+def _in_buckets(anchors: DataFrame, anchor_ts: str, lo_days: int, hi_days: int, width: int) -> DataFrame:
+    """Repeat each anchor once per time bucket that its window touches, numbered in ``_bucket``."""
+    lo, hi = (F.unix_micros(_shift_days(F.col(anchor_ts), days)) for days in (lo_days, hi_days))
+    return anchors.withColumn("_bucket", F.explode(F.sequence(_bucket(lo, width), _bucket(hi - F.lit(1), width))))
+
+
 def range_join(
     anchors: DataFrame,
     events: DataFrame,
@@ -32,7 +42,7 @@ def range_join(
     event_ts: str,
     lo_days: int,
     hi_days: int,
-    bucket_days: int = 7,
+    bucket_days: int = BUCKET_DAYS,
     event_window: tuple[object, object] | None = None,
 ) -> DataFrame:
     """Pair each anchor with its entity's events in ``[anchor + lo_days, anchor + hi_days)``.
@@ -44,20 +54,7 @@ def range_join(
     Output: all anchor columns, all event columns except the key, and ``day_offset``.
     """
     width = bucket_days * MICROS_PER_DAY
-    a = (
-        anchors.where(F.col(key).isNotNull() & F.col(anchor_ts).isNotNull())
-        .withColumn("_lo", _shift_days(F.col(anchor_ts), lo_days))
-        .withColumn("_hi", _shift_days(F.col(anchor_ts), hi_days))
-        .withColumn(
-            "_bucket",
-            F.explode(
-                F.sequence(
-                    _bucket(F.unix_micros("_lo"), width),
-                    _bucket(F.unix_micros("_hi") - F.lit(1), width),
-                )
-            ),
-        )
-    )
+    a = _in_buckets(anchors.where(F.col(key).isNotNull() & F.col(anchor_ts).isNotNull()), anchor_ts, lo_days, hi_days, width)
     e = events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull())
     if event_window is None:
         first, last = anchors.agg(F.unix_micros(F.min(anchor_ts)), F.unix_micros(F.max(anchor_ts))).first()
@@ -71,11 +68,11 @@ def range_join(
         e,
         (a[key] == e["_ekey"])
         & (a["_bucket"] == e["_ebucket"])
-        & (e[event_ts] >= a["_lo"])
-        & (e[event_ts] < a["_hi"]),
+        & (e[event_ts] >= _shift_days(a[anchor_ts], lo_days))
+        & (e[event_ts] < _shift_days(a[anchor_ts], hi_days)),
         "inner",
     )
-    return joined.drop("_lo", "_hi", "_bucket", "_ekey", "_ebucket").withColumn(
+    return joined.drop("_bucket", "_ekey", "_ebucket").withColumn(
         "day_offset", whole_days_between(F.col(event_ts), F.col(anchor_ts))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import math
 import random
 
@@ -10,12 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlift.functions.time import whole_days_between
+from cardlift.functions.time import MICROS_PER_DAY, whole_days_between
 from cardlift.operators import metrics, split, stats
 from cardlift.operators.cleaning import flag_missing_parent
 from cardlift.operators.cohorts import holder_summary
 from cardlift.operators.features import labelled_physical_cards, transaction_features
-from cardlift.operators.range_join import latest_prior_gap, range_join
+from cardlift.operators.range_join import _in_buckets, latest_prior_gap, range_join
 from cardlift.operators.ranking import global_row_number, quantile_bin
 from cardlift.plans.targeting import clamp_limit
 
@@ -243,3 +244,10 @@ def test_copies_of_a_parent_table_count_in_the_choice_to_broadcast(spark):
         assert flagged.where("NOT missing").count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_range_join_repeats_an_anchor_a_few_times(spark):
+    anchors = spark.createDataFrame([(ts(f"2026-05-{day:02} 00:00:00"),) for day in range(1, 31)], "t timestamp")
+    width = inspect.signature(range_join).parameters["bucket_days"].default
+    copies = _in_buckets(anchors, "t", -60, 60, width * MICROS_PER_DAY)
+    assert copies.columns == ["t", "_bucket"] and copies.count() <= 5 * 30
