@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlift.operators.ranking import global_row_number
+from cardlift.session import ensure_checkpoint_dir
 
 
 def class_quotas(counts: dict[int, int], test_share: float) -> dict[int, int]:
@@ -32,6 +33,9 @@ def seeded_ranks(df: DataFrame, group: str, key: str, seed: int) -> tuple[DataFr
     is gathered into one task. ``group`` holds few distinct integers; their counts are the
     only figures collected.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Counted, sampled for the order and then sorted: work the rows out once for all three.
+    df = df.checkpoint(eager=True)
     counts = {int(r[0]): int(r[1]) for r in df.groupBy(group).count().collect()}
     before, total = {}, 0
     for k in sorted(counts):

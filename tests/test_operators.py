@@ -251,3 +251,15 @@ def test_range_join_repeats_an_anchor_a_few_times(spark):
     width = inspect.signature(range_join).parameters["bucket_days"].default
     copies = _in_buckets(anchors, "t", -60, 60, width * MICROS_PER_DAY)
     assert copies.columns == ["t", "_bucket"] and copies.count() <= 5 * 30
+
+
+def test_split_works_out_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        seen.add(1)
+        return i % 2
+
+    rows = spark.range(100).withColumn("y", F.udf(label, "int")("id"))
+    assert split.stratified_split(rows, "y", "id").where("split = 'test'").count() == 20
+    assert seen.value == 100
