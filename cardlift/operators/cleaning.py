@@ -1,7 +1,7 @@
 """Bronze to silver: per-table cleaning recipes and integrity flags.
 
 Every recipe is: missing tokens to null, column rules, one deduplication of
-whole rows, then flags. The rules are deterministic per row, so removing
+whole rows, and flags. The rules are deterministic per row, so removing
 repeated rows once, after the rules, equals removing them before and after.
 Flags are left joins against distinct keys and never add or drop rows.
 """
@@ -31,6 +31,11 @@ def normalize_pseudo_missing(df: DataFrame) -> DataFrame:
     )
 
 
+# A key with at least this share of all rows is dealt over HOT_KEY_PARTS parts.
+HOT_KEY_SHARE = 0.005
+HOT_KEY_PARTS = 200
+
+
 def _apply(df: DataFrame, rules: dict[str, object]) -> DataFrame:
     """One projection applying a column -> rule map; other columns pass through in order."""
     return df.select(*[rules[c](F.col(c)).alias(c) if c in rules else F.col(c) for c in df.columns])
@@ -65,6 +70,26 @@ def flag_missing_parent(
     ).drop("_parent_key", "_has_parent", "_part")
 
 
+def distinct_with_parent_flag(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct rows of ``df`` with the ``flag`` of ``flag_missing_parent``, in one shuffle of its rows.
+
+    Equal rows share their key, so the rows dealt out by key for the join already lie
+    together for the deduplication. Rows of a frequent key, or of none, are dealt over many
+    parts by their content, and only the frequent parent keys are repeated for them. The
+    join hashes the parent keys of each part, so it neither sorts the rows nor gathers a
+    parent table in the Spark driver, whatever size Spark expects of it.
+    """
+    hot = [value for value in df.select(key).freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
+    parents = keys.select(F.col(key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+    parts = F.when(F.col("_parent_key").isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    parents = parents.select("_parent_key", F.explode(parts).alias("_parent_part")).hint("shuffle_hash")
+    spread = F.col(key).isNull() | F.col(key).isin(hot)
+    dealt = df.withColumn("_part", F.when(spread, F.pmod(F.xxhash64(*df.columns), F.lit(HOT_KEY_PARTS)).cast("int")).otherwise(0))
+    joined = dealt.join(parents, (F.col(key) == F.col("_parent_key")) & (F.col("_part") == F.col("_parent_part")), "left")
+    missing = (F.col(key).isNotNull() & F.col("_parent_key").isNull()).alias(flag)
+    return joined.select(*df.columns, "_part", missing).dropDuplicates().drop("_part")
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Customer master: categories normalised, birth date and registration parsed."""
     df = normalize_pseudo_missing(raw)
@@ -97,14 +122,14 @@ def clean_cards(raw: DataFrame, customers: DataFrame) -> DataFrame:
             "fecha_emision": parse_mixed_timestamp,
             "fecha_activacion": parse_mixed_timestamp,
         },
-    ).dropDuplicates()
-    return flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer")
+    )
+    return distinct_with_parent_flag(df, customers, "cliente_id", "is_orphan_customer")
 
 
 def clean_transactions(raw: DataFrame, customers: DataFrame, merchants: DataFrame, key_parts: int = 1) -> DataFrame:
     """Transactions: type, refund flag, amount and time parsed; orphans and unknown merchants flagged.
 
-    ``key_parts`` is that of ``flag_missing_parent``.
+    ``key_parts`` is that of ``flag_missing_parent``, for a stream.
     """
     df = normalize_pseudo_missing(raw)
     df = _apply(
@@ -115,8 +140,11 @@ def clean_transactions(raw: DataFrame, customers: DataFrame, merchants: DataFram
             "tipo_transaccion": normalize_transaction_type,
             "es_devolucion": parse_boolean,
         },
-    ).dropDuplicates()
-    df = flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer", key_parts=key_parts)
+    )
+    if df.isStreaming:
+        df = flag_missing_parent(df.dropDuplicates(), customers, "cliente_id", "is_orphan_customer", key_parts=key_parts)
+    else:
+        df = distinct_with_parent_flag(df, customers, "cliente_id", "is_orphan_customer")
     return flag_missing_parent(df, merchants, "comercio_codigo", "is_uncatalogued_merchant", key_parts=key_parts)
 
 
@@ -131,8 +159,8 @@ def clean_marketing_interactions(raw: DataFrame, customers: DataFrame) -> DataFr
             "respondio": parse_boolean,
             "fecha_contacto": parse_mixed_timestamp,
         },
-    ).dropDuplicates()
-    return flag_missing_parent(df, customers, "cliente_id", "is_orphan_customer")
+    )
+    return distinct_with_parent_flag(df, customers, "cliente_id", "is_orphan_customer")
 
 
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ import datetime as dt
 import inspect
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlift.functions.time import MICROS_PER_DAY, whole_days_between
 from cardlift.operators import metrics, split, stats
-from cardlift.operators.cleaning import flag_missing_parent
+from cardlift.operators.cleaning import distinct_with_parent_flag, flag_missing_parent
 from cardlift.operators.cohorts import holder_summary
 from cardlift.operators.features import labelled_physical_cards, transaction_features
 from cardlift.operators.range_join import _in_buckets, latest_prior_gap, range_join
@@ -246,6 +247,24 @@ def test_copies_of_a_parent_table_count_in_the_choice_to_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_rows_of_one_key_are_flagged_and_deduplicated_in_many_parts(spark):
+    # Most rows have one key, some have none, and every row stands there twice.
+    keys = ["busy"] * 6000 + [None] * 2000 + [f"k{i % 50}" for i in range(2000)]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)] * 2, "id long, k string")
+    parents = spark.createDataFrame([("busy",), ("busy",), (None,), ("k1",)], "k string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = distinct_with_parent_flag(rows, parents, "k", "missing").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.id, r.missing) for r in found) == [(i, k not in ("busy", None, "k1")) for i, k in enumerate(keys)]
+    assert max(Counter(r.part for r in found).values()) < 0.3 * len(keys)
+
+
 def test_range_join_repeats_an_anchor_a_few_times(spark):
     anchors = spark.createDataFrame([(ts(f"2026-05-{day:02} 00:00:00"),) for day in range(1, 31)], "t timestamp")
     width = inspect.signature(range_join).parameters["bucket_days"].default
