@@ -11,7 +11,9 @@ stream file beside it says where each document begins.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +31,9 @@ SEQUENCES_TOGETHER = 256
 END_ID = 1
 # Encoded words that a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+# Words of Latin letters that Unicode normalisation leaves alone; tokenizers keep each whole.
+PLAIN_WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+").fullmatch
+WORDS_TOGETHER = 1000
 
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -46,6 +51,12 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else np.uint32
+        self.code = np.dtype(self.dtype).char
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        # Which ids close a word, where the vocabulary marks them.
+        self.word_ends = np.zeros(1 << 16, dtype=bool) if suffix and self.dtype == np.uint16 else None
+        if self.word_ends is not None:
+            self.word_ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.words: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -53,7 +64,7 @@ class WordEncoder:
         known = self.words
         # The tokenizer lower-cases all but its special tokens, which begin with "<|".
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = {w for words in split for w in words if w not in known}
+        new = set().union(*split).difference(known)
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = {w for words in split for w in words}
@@ -66,8 +77,22 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        for word, coded in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
-            self.words[word] = np.array(coded.ids, dtype=self.dtype).tobytes()
+        texts = [w.decode() for w in words]
+        plain = [t for t in texts if PLAIN_WORD(t)] if self.word_ends is not None else []
+        for start in range(0, len(plain), WORDS_TOGETHER):
+            self._learn_plain(plain[start : start + WORDS_TOGETHER])
+        others = [t for t in texts if t.encode() not in self.words] if plain else texts
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.words[word.encode()] = array(self.code, coded.ids).tobytes()
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Learn words of letters alone from one text: each ends at the id that closes a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype=self.dtype)
+        ends = ((np.flatnonzero(self.word_ends[ids]) + 1) * ids.itemsize).tolist()
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            for word, start, end in zip(words, [0, *ends], ends):
+                self.words[word.encode()] = packed[start:end]
 
 
 @lru_cache(maxsize=1)

@@ -35,3 +35,23 @@ def test_empty_table_and_null_ids(spark):
     df = spark.createDataFrame([(None, "b"), (7, None), (7, "a"), (2, "c d")], "doc_id long, text string")
     rows = token_files.read_documents(token_files.write_documents(df, TOKENIZER, folder)).collect()
     assert sorted((r.start, r.doc_id, r.n_tokens) for r in rows) == [(0, 2, 3), (3, 7, 1), (4, 7, 2), (6, None, 2)]
+
+
+def test_new_words_of_letters_are_learned_together():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    alone = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            alone.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def encode(self, text, **options):
+            return tokenizer.encode(text, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counting()
+    words = [*{"".join(pair) for pair in zip("abcdeé" * 500, "xyzwvÉ" * 500)}, "wintergreen", "ÀÉß", "x2", "e\u0301a", "日本", "it's"]
+    for word, ids in zip(words, encoder.encode([w.encode() for w in words])):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    assert sorted(alone) == sorted(["x2", "e\u0301a", "日本", "it's"])
