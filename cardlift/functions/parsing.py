@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardlift.functions.text import ANY_WHITESPACE_CLASS
+from cardlift.functions.text import ANY_WHITESPACE
 
 # Spellings read as true and as false, after trimming spaces and lower-casing.
 TRUE_TOKENS = ["true", "1", "s", "si", "sí"]
@@ -28,11 +28,10 @@ DATETIME_FORMATS = [
     ("^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z", "dd/MM/yyyy"),
 ]
 
-# Formats a plain date conversion accepts when auditing raw text (no epochs);
-# ISO text with a 'T' and an optional trailing 'Z' also converts there.
-AUDIT_DATETIME_FORMATS = DATETIME_FORMATS + [
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\\z", "yyyy-MM-dd'T'HH:mm:ss"),
-]
+# Shapes of the plain dates that auditing raw text accepts (no epochs): year first, also as ISO
+# text with a 'T' and an optional trailing 'Z', or day first.
+YEAR_FIRST_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?\\z"
+DAY_FIRST_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\\z"
 
 # Characters an amount may carry around its digits: dollar sign, thousands comma, ASCII whitespace.
 AMOUNT_NOISE = "[$, \\t\\n\\x0B\\f\\r]"
@@ -87,25 +86,18 @@ def parse_amount(c: str | Column) -> Column:
     return F.when(v.rlike(PLAIN_DECIMAL_PATTERN), v.try_cast("decimal(18,2)"))
 
 
-def _strip_any(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{ANY_WHITESPACE_CLASS}+|{ANY_WHITESPACE_CLASS}+$", "")
-
-
 def is_plain_date_text(c: str | Column) -> Column:
-    """True when the text, without outer whitespace, is a real calendar date in a plain format."""
-    v = _strip_any(_col(c))
-    hits = [_guarded_format(v, pattern, fmt).isNotNull() for pattern, fmt in AUDIT_DATETIME_FORMATS[:-1]]
-    iso = AUDIT_DATETIME_FORMATS[-1]
-    hits.append(
-        F.when(v.rlike(iso[0]), F.try_to_timestamp(F.regexp_replace(v, "Z$", ""), F.lit(iso[1]))).isNotNull()
-    )
-    out = hits[0]
-    for h in hits[1:]:
-        out = out | h
-    return F.coalesce(out, F.lit(False))
+    """True when the text, without outer whitespace, is a real calendar date in a plain format.
+
+    Once its shape fits, a plain cast tells whether the date exists, which takes far less
+    time than parsing by a pattern.
+    """
+    v = F.btrim(_col(c), F.lit(ANY_WHITESPACE))
+    turned = F.concat(v.substr(7, 4), F.lit("-"), v.substr(4, 2), F.lit("-"), v.substr(1, 2), v.substr(11, 9))
+    date = F.when(v.rlike(YEAR_FIRST_PATTERN), v).when(v.rlike(DAY_FIRST_PATTERN), turned)
+    return date.try_cast("timestamp").isNotNull()
 
 
 def is_plain_amount(c: str | Column) -> Column:
     """True when the text, without outer whitespace, is a signed decimal number with optional exponent."""
-    v = _strip_any(_col(c))
-    return F.coalesce(v.rlike(PLAIN_NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(F.btrim(_col(c), F.lit(ANY_WHITESPACE)).rlike(PLAIN_NUMBER_PATTERN), F.lit(False))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cardlift.functions import is_plain_date_text
 from cardlift.plans import profiling, profiling_sql
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
@@ -45,3 +46,13 @@ def test_approximate_quantiles_stay_within_rank_error(spark):
             ranks = [i for i, v in enumerate(vs, start=1) if v == got]
             assert ranks, "an approximate percentile must be an actual amount"
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_plain_dates_are_recognised_without_parsing_by_pattern(spark):
+    # Made-up texts: real dates with whitespace of any kind around them, then dates that do not exist or have another form.
+    plain = ["2024-02-29", " 29/02/2024 ", "2024-02-29 23:59:59\n", "29/02/2024 00:00:00", "2024-02-29T10:00:00", "2024-02-29T10:00:00Z"]
+    other = ["2023-02-29", "29/02/2023", "13/13/2024", "2024-02-29 24:00:00", "2024-02-29 10:00:00Z", "2024-2-9", "1709164800", "20 24-02-29", "", None]
+    texts = spark.createDataFrame([(t, t in plain) for t in plain + other], "text string, want boolean")
+    tested = texts.select("text", "want", is_plain_date_text("text").alias("got"))
+    assert [r for r in tested.collect() if r.got != r.want] == []
+    assert "gettimestamp" not in tested._jdf.queryExecution().optimizedPlan().toString().lower()
